@@ -57,8 +57,8 @@ def test_request_sequence_example(spark):
     logs = [(1, 2, "homepage"), (10, 1, "resource"), (20, 1, "resource"), (30, 1, "forumng"),
             (40, 0, "quiz")]
     df = spark.createDataFrame(
-        [("r1", [{"date": d, "sumClick": c, "activityType": t} for d, c, t in logs], None)],
-        "request_id string, VLELogs array<struct<date:int,sumClick:int,activityType:string>>, "
+        [("r1", "s1", [{"date": d, "sumClick": c, "activityType": t} for d, c, t in logs], None)],
+        "request_id string, studentId string, VLELogs array<struct<date:int,sumClick:int,activityType:string>>, "
         "assessments array<struct<score:double,dateSubmitted:int,dueDate:int>>")
     row = request_sequences(df).first()
     assert row.n_steps == 5
