@@ -56,10 +56,11 @@ def test_request_sequence_example(spark):
     # Made-up request matching the at-risk smoke case.
     logs = [(1, 2, "homepage"), (10, 1, "resource"), (20, 1, "resource"), (30, 1, "forumng"),
             (40, 0, "quiz")]
+    from learnrisk.schema import SCORE_REQUESTS
+    entries = [{"date": d, "sumClick": c, "activityType": t} for d, c, t in logs]
     df = spark.createDataFrame(
-        [("r1", "s1", [{"date": d, "sumClick": c, "activityType": t} for d, c, t in logs], None)],
-        "request_id string, studentId string, VLELogs array<struct<date:int,sumClick:int,activityType:string>>, "
-        "assessments array<struct<score:double,dateSubmitted:int,dueDate:int>>")
+        [("r1", None, None, "s1", entries, None, None, None, None, None, 120, None)],
+        SCORE_REQUESTS)
     row = request_sequences(df).first()
     assert row.n_steps == 5
     assert row.seq[:25] == [[0.0] * 4] * 25
