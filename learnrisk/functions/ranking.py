@@ -26,9 +26,9 @@ def _bucket_column(df: DataFrame, group_cols: list[str], key: str, buckets: int)
         joined = df.join(edges, group_cols, "left")
     else:
         # A global aggregate is exactly one row of quantile edges: broadcast it.
-        joined = (df.withColumn("__one", F.lit(1))
-                  .join(F.broadcast(edges.withColumn("__one", F.lit(1))), "__one")
-                  .drop("__one"))
+        joined = (df.withColumn("__jk", F.lit(1))
+                  .join(F.broadcast(edges.withColumn("__jk", F.lit(1))), "__jk")
+                  .drop("__jk"))
     return joined.withColumn("__b", count_le).drop("__edges")
 
 
