@@ -76,3 +76,53 @@ def test_attributions_add_up_on_bundle(spark, sf001, trained):
     logits = sorted(2 * r[1] for r in raw.rawPrediction)
     sums = sorted(arr.base_value + arr.contributions.map(sum))
     assert np.allclose(sums, logits, atol=1e-6)
+
+
+def test_score_requests_with_bundle(spark, sf001, trained):
+    from learnrisk.operators import requests as rq
+    from learnrisk.plans import scoring
+    path, _ = trained
+    stack, extra = models.load_bundle(spark, path)
+    raw = spark.read.parquet(f"{sf001}/score_requests.parquet")
+    scored, quarantined = scoring.score_requests(stack, extra, raw, path)
+    got = scored.toPandas()
+    checked = rq.validate_requests(rq.distinct_requests(raw)).toPandas()
+    valid_ids = set(checked[checked.reasons.map(len) == 0].request_id)
+    assert got.request_id.is_unique and set(got.request_id) == valid_ids
+    assert set(quarantined.toPandas().request_id) == set(checked.request_id) - valid_ids
+    t = stack.threshold
+    assert (got.riskThreshold == t).all()
+    assert got.stressProb.between(0, 1).all()
+    assert np.allclose(got.stressProb, got.stressProb.round(4))
+    clear = (got.stressProb - t).abs() > 1e-4
+    assert ((got.stressProb >= t) == (got.riskLabel == "High Risk"))[clear].all()
+    for feats in got.topFeatures:
+        assert 0 < len(feats) <= 10
+        mags = [abs(f["SHAPValue"]) for f in feats]
+        assert mags == sorted(mags, reverse=True)
+        assert all(f["direction"] == ("Increases Risk" if f["SHAPValue"] > 0 else
+                                      "Decreases Risk") for f in feats)
+    sizes = raw.select("request_id", F.size("VLELogs").alias("n")).toPandas() \
+        .drop_duplicates("request_id").set_index("request_id").n
+    assert (got.set_index("request_id").nInteractions == sizes.loc[got.request_id].to_numpy()).all()
+
+
+def test_score_uploads_with_bundle(spark, sf001, trained):
+    from learnrisk.plans import scoring
+    from learnrisk.sources import uploads as up
+    path, _ = trained
+    stack, _ = models.load_bundle(spark, path)
+    uploads = spark.read.parquet(f"{sf001}/feature_uploads.parquet")
+    records, totals, rejected = scoring.score_uploads(stack, uploads, path)
+    rec = records.toPandas()
+    parsed = up.parse_feature_uploads(uploads)[0].toPandas()
+    assert len(rec) == len(parsed)
+    assert not rec.duplicated(["upload_id", "line_no"]).any()
+    assert (rec.nInteractions == 0).all()
+    tot = totals.toPandas().set_index("upload_id")
+    per = rec.groupby("upload_id").agg(total=("riskLabel", "size"),
+                                       high=("riskLabel", lambda s: (s == "High Risk").sum()))
+    for uid, row in per.iterrows():
+        assert tot.loc[uid, "total"] == row.total and tot.loc[uid, "highRiskCount"] == row.high
+    assert (tot.lowRiskCount == tot.total - tot.highRiskCount).all()
+    assert set(tot.index).isdisjoint(set(rejected.toPandas().upload_id))
