@@ -9,3 +9,11 @@ lazy and Catalyst sees the whole query.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run on executors (Arrow batch functions, state
+# functions) carry the package code with them, so executors need no install.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
