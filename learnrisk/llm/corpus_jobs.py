@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnrisk.llm import (chat_format, decontaminate, exact_dedup, mixing, near_dedup, page_text, secret_scan,
-                           token_files, toxicity)
+from learnrisk.llm import (chat_format, decontaminate, exact_dedup, mixing, near_dedup, page_text, repeats,
+                           secret_scan, token_files, toxicity)
 from learnrisk.session import scratch_path
 
 
@@ -54,6 +54,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), percent=85)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stays without passages of 200 bytes that occur elsewhere."""
+    return repeats.remove_repeats(_table(spark, folder, "documents")).drop("kept")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page as plain text."""
     return page_text.extract_text(_table(spark, folder, "pages"))
