@@ -17,7 +17,7 @@ from learnrisk.plans import evaluation as ev
 from learnrisk.plans import prediction_jobs
 from learnrisk.plans import training as tr
 from learnrisk.plans.attributions import attribution_arrays, long_attributions
-from learnrisk.schema import MODEL_FEATURES_WITH_SEQUENCE
+from learnrisk.schema import MODEL_FEATURES, MODEL_FEATURES_WITH_SEQUENCE
 from learnrisk.session import scratch_path
 
 
@@ -33,7 +33,7 @@ def ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and held-out accuracy over growing training shares (preset 'diag')."""
-    return ev.learning_curve(ev.fold_rows(spark, data_dir), "diag")
+    return ev.learning_curve(ev.feature_fold_rows(spark, data_dir), "diag", MODEL_FEATURES)
 
 
 def current_version(latest: DataFrame) -> str:
@@ -83,7 +83,7 @@ def evaluate_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scored_rows = tr.add_row_numbers(tr.scoring_features(spark, data_dir, stack, extra), cols)
     scaled = apply_scaler(scored_rows, stack.scaler).select("row_no", "id_student", *cols)
     arrays = attribution_arrays(scaled, stack.learners["boosted_a"], cols,
-                                ["row_no", "id_student"], model_path=f"{path}/boosted_a")
+                                ["row_no", "id_student"])
     long = long_attributions(arrays, scaled, cols, ["row_no", "id_student"])
     parts["global_importance"] = long.groupBy("feature").agg(
         F.avg(F.abs("contribution")).alias("mean_abs_attribution")) \

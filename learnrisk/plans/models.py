@@ -1,32 +1,34 @@
 """Boosted-tree learners, the stacked ensemble and the model bundle.
 
-Learners are MLlib ``GBTClassifier`` models (log-loss boosting); the stack
-feeds the two learners' out-of-fold probabilities to an L2 logistic model.
-Independent fits (folds, learners) are submitted from a thread pool, so
-Spark runs their jobs side by side. Only model parameters and summary
-statistics reach the driver.
+Each learner is fitted by histogram boosting in one task, on a sample of
+bounded size; the stack feeds the two learners' out-of-fold probabilities to
+an L2 logistic model. Independent fits (folds, learners) are submitted from a
+thread pool, so their tasks run side by side. Only model parameters and
+summary statistics reach the driver, and all rows are scored on the executors.
 """
 
 from __future__ import annotations
 
 import json
-import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
-                                       LogisticRegression, LogisticRegressionModel)
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnrisk.operators.sampling import apply_scaler, fit_scaler, scaler_params
+from learnrisk.functions.boosting import BoostedTrees, fit_trees
+from learnrisk.functions.hashing import uniform
+from learnrisk.operators.sampling import apply_scaler
 
 # Boosting presets: trees, depth, learning rate, row and feature sampling.
 PRESETS = {
     "stack": {"maxIter": 500, "maxDepth": 6, "stepSize": 0.05, "subsamplingRate": 0.8,
-              "featureSubsetStrategy": "0.8"},
+              "featureShare": 0.8},
     "cv": {"maxIter": 300, "maxDepth": 5, "stepSize": 0.1},
     "diag": {"maxIter": 200, "maxDepth": 5, "stepSize": 0.1},
 }
@@ -36,26 +38,67 @@ LEARNERS = {"boosted_a": {"seed": 42, "maxBins": 32}, "boosted_b": {"seed": 7, "
 
 FIT_THREADS = 8
 
+#: Labelled rows that one learner is fitted on, about; more are sampled by a seeded hash.
+FIT_ROWS = 50_000
+
+_TREES = "number int, feature array<int>, threshold array<double>, value array<double>, cover array<double>"
+
 
 def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(df)
 
 
 def fit_boosted(train: DataFrame, cols: list[str], preset: str | dict = "stack",
-                learner: str = "boosted_a", label: str = "stress_label") -> GBTClassificationModel:
-    """Fit one boosted-tree classifier on ``cols`` with a named preset."""
+                learner: str = "boosted_a", label: str = "stress_label") -> BoostedTrees:
+    """Fit one boosted-tree classifier on ``cols`` with a named preset, in one task."""
     params = dict(PRESETS[preset]) if isinstance(preset, str) else dict(preset)
     params.update(LEARNERS[learner])
-    data = assemble(train, cols).select("features", F.col(label).cast("double").alias("label"))
-    data = data.persist()
-    try:
-        return GBTClassifier(featuresCol="features", labelCol="label", **params).fit(data)
-    finally:
-        data.unpersist()
+    rows = train.select(*[F.col(c).cast("double") for c in cols], F.col(label).cast("double").alias("__y"))
+    share = FIT_ROWS / max(1, rows.count())
+    if share < 1:
+        rows = rows.where(uniform(params["seed"], *[F.col(c) for c in rows.columns]) < share)
+
+    def fit(batches):
+        data = pd.concat(batches).fillna(0.0).to_numpy()
+        data = data[np.lexsort(data.T)]  # the same rows give the same model in any order
+        trees = fit_trees(data[:, :-1], data[:, -1], params["maxIter"], params["maxDepth"], params["stepSize"],
+                          params.get("subsamplingRate", 1.0), params.get("featureShare", 1.0),
+                          params["maxBins"], params["seed"])
+        yield _trees_frame(trees)
+
+    return _trees(rows.repartition(1).mapInPandas(fit, _TREES).toPandas())
+
+
+def _trees_frame(trees: BoostedTrees) -> pd.DataFrame:
+    """A row per tree."""
+    return pd.DataFrame({"number": range(len(trees.value)), **{
+        k: list(getattr(trees, k)) for k in ("feature", "threshold", "value", "cover")}})
+
+
+def _trees(rows: pd.DataFrame) -> BoostedTrees:
+    rows = rows.sort_values("number")
+    return BoostedTrees(*[np.stack(rows[k].to_numpy()) for k in ("feature", "threshold", "value", "cover")])
+
+
+def save_trees(spark: SparkSession, trees: BoostedTrees, path: str) -> None:
+    spark.createDataFrame(_trees_frame(trees), _TREES).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def load_trees(spark: SparkSession, path: str) -> BoostedTrees:
+    return _trees(spark.read.parquet(path).toPandas())
 
 
 def positive_probability(model, df: DataFrame, cols: list[str], out: str = "p") -> DataFrame:
-    """Add P(class 1) of a fitted MLlib classifier as column ``out``."""
+    """Add P(class 1) of boosted trees or a fitted MLlib classifier as column ``out``."""
+    if isinstance(model, BoostedTrees):
+        arrays = df.sparkSession.sparkContext.broadcast((model.feature, model.threshold, model.value, model.cover))
+
+        @F.pandas_udf("double")
+        def probability(rows: pd.Series) -> pd.Series:
+            x = np.nan_to_num(np.stack(rows.to_numpy()).astype(float)) if len(rows) else np.empty((0, len(cols)))
+            return pd.Series(BoostedTrees(*arrays.value).probability(x))
+
+        return df.withColumn(out, probability(F.array(*[F.col(c).cast("double") for c in cols])))
     scored = model.transform(assemble(df, cols, "__features").withColumnRenamed(
         "__features", model.getFeaturesCol()))
     return scored.withColumn(out, vector_to_array(F.col(model.getProbabilityCol()))[1]).drop(
@@ -72,7 +115,7 @@ def parallel(fns):
 
 @dataclass
 class Stack:
-    learners: dict[str, GBTClassificationModel]
+    learners: dict[str, BoostedTrees]
     stacker: LogisticRegressionModel
     cols: list[str]
     scaler: dict[str, tuple[float, float]]
@@ -139,22 +182,14 @@ def fit_stack(train: DataFrame, folds: DataFrame, cols: list[str], preset: str |
     return Stack(learners=full, stacker=stacker, cols=cols, scaler={})
 
 
-def prepare_training(train_rows: DataFrame, cols: list[str], oversample, seed: int = 42):
-    """Oversample training rows, then fit the scaler on them and scale."""
-    balanced = oversample(train_rows)
-    stats = fit_scaler(balanced, cols)
-    params = scaler_params(stats)
-    return apply_scaler(balanced, params), params, stats
-
-
-# Bundle layout: a JSON manifest plus MLlib models and Parquet tables.
+# Bundle layout: a JSON manifest, Parquet tables and the MLlib stacker.
 MANIFEST = "manifest.json"
 
 
 def save_bundle(spark: SparkSession, stack: Stack, path: str, vocabulary: DataFrame | None = None,
                 sequence: dict | None = None) -> None:
     for name, model in stack.learners.items():
-        model.write().overwrite().save(f"{path}/{name}")
+        save_trees(spark, model, f"{path}/{name}")
     stack.stacker.write().overwrite().save(f"{path}/stacker")
     spark.createDataFrame([(k, float(m), float(s)) for k, (m, s) in stack.scaler.items()],
                           "feature string, mean double, std double") \
@@ -187,13 +222,8 @@ class BundleError(FileNotFoundError):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if path.startswith("/") or path.startswith("file:"):
-        return os.path.exists(path.replace("file:", ""))
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except Exception:
-        return False
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 def load_bundle(spark: SparkSession, path: str) -> tuple[Stack, dict]:
@@ -203,7 +233,7 @@ def load_bundle(spark: SparkSession, path: str) -> tuple[Stack, dict]:
                if not _exists(spark, f"{path}/{p}")]
     if missing:
         raise BundleError(f"bundle at {path} lacks {', '.join(missing)}")
-    learners = {n: GBTClassificationModel.load(f"{path}/{n}") for n in manifest["learners"]}
+    learners = {n: load_trees(spark, f"{path}/{n}") for n in manifest["learners"]}
     stacker = LogisticRegressionModel.load(f"{path}/stacker")
     scaler = {r["feature"]: (r["mean"], r["std"])
               for r in spark.read.parquet(f"{path}/scaler").collect()}

@@ -41,9 +41,8 @@ def served_records(stack: models.Stack, rows: DataFrame, keys: list[str],
     base = stack.base_probabilities(scaled)
     stacked = models.positive_probability(stack.stacker, base, ["p_boosted_a", "p_boosted_b"])
     first = next(iter(stack.learners))
-    model_path = f"{bundle_path}/{first}" if bundle_path else None
     arrays = attribution_arrays(stacked.select(*keys, "p", *cols), stack.learners[first], cols,
-                                [*keys, "p"], model_path=model_path)
+                                [*keys, "p"])
     values = F.array(*[F.lit(None).cast("double")] * len(cols))
     top = F.transform(
         ranked_attributions(as_attribution_structs(F.col("contributions"), values, cols), k),

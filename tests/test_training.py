@@ -69,8 +69,7 @@ def test_attributions_add_up_on_bundle(spark, sf001, trained):
     rows = tr.scoring_features(spark, sf001, stack, extra).limit(40)
     from learnrisk.operators.sampling import apply_scaler
     scaled = apply_scaler(rows, stack.scaler)
-    arr = attribution_arrays(scaled, stack.learners["boosted_a"], cols, ["id_student"],
-                             model_path=f"{path}/boosted_a").toPandas()
+    arr = attribution_arrays(scaled, stack.learners["boosted_a"], cols, ["id_student"]).toPandas()
     raw = models.assemble(scaled, cols)
     raw = stack.learners["boosted_a"].transform(raw).select("rawPrediction").toPandas()
     logits = sorted(2 * r[1] for r in raw.rawPrediction)
