@@ -217,7 +217,8 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
         slots += [own[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
     if len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros((len(PREFIXES) + 1, SLOTS), np.float32), None)
-    half, rng = np.arange(len(slots)) % 2, np.random.default_rng(1)
+    rng = np.random.default_rng(1)
+    half = rng.permutation(len(slots)) % 2
     found, marks = [], []
     for side in (0, 1):
         others = np.flatnonzero(half != side)
