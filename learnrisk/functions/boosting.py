@@ -60,8 +60,7 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int, depth: int, rate: float,
     n, width = x.shape
     rng = np.random.default_rng(seed)
     edges = [np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1])) if n else np.zeros(1) for column in x.T]
-    binned = np.stack([np.searchsorted(e, column) for e, column in zip(edges, x.T)], axis=1)
-    slots = binned + np.arange(width) * bins
+    binned = [np.searchsorted(e, column).astype(np.min_scalar_type(bins)) for e, column in zip(edges, x.T)]
     share = np.clip(y.mean(), 1e-6, 1 - 1e-6) if n else 0.5
     base = float(np.log(share / (1 - share)))
     odds, inner = np.full(n, base), 2 ** depth - 1
@@ -76,9 +75,11 @@ def fit_trees(x: np.ndarray, y: np.ndarray, trees: int, depth: int, rate: float,
         node = np.zeros(n, np.int64)
         for level in range(depth):
             first, wide = 2 ** level - 1, 2 ** level
-            at = ((node - first)[:, None] * (width * bins) + slots).ravel()
-            g, h = (np.bincount(at, np.repeat(w, width), wide * width * bins).reshape(wide, width, bins).cumsum(axis=2)
-                    for w in (gradient, hessian))
+            g, h = np.zeros((2, wide, width, bins))
+            for k, column in enumerate(binned):  # one feature at a time, to hold little besides the rows
+                at = (node - first) * bins + column
+                for sums, w in ((g, gradient), (h, hessian)):
+                    sums[:, k] = np.bincount(at, w, wide * bins).reshape(wide, bins).cumsum(axis=1)
             all_g, all_h = g[:, :, -1:], h[:, :, -1:]
             gain = g ** 2 / (h + L2) + (all_g - g) ** 2 / (all_h - h + L2) - all_g ** 2 / (all_h + L2)
             gain[(h < MIN_HESSIAN) | (all_h - h < MIN_HESSIAN)] = 0

@@ -49,12 +49,15 @@ def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame
 
 
 def fit_boosted(train: DataFrame, cols: list[str], preset: str | dict = "stack",
-                learner: str = "boosted_a", label: str = "stress_label") -> BoostedTrees:
-    """Fit one boosted-tree classifier on ``cols`` with a named preset, in one task."""
+                learner: str = "boosted_a", label: str = "stress_label", all_rows: bool = False) -> BoostedTrees:
+    """Fit one boosted-tree classifier on ``cols`` with a named preset, in one task.
+
+    With ``all_rows`` nothing is sampled, for studies of how the number of rows matters.
+    """
     params = dict(PRESETS[preset]) if isinstance(preset, str) else dict(preset)
     params.update(LEARNERS[learner])
     rows = train.select(*[F.col(c).cast("double") for c in cols], F.col(label).cast("double").alias("__y"))
-    share = FIT_ROWS / max(1, rows.count())
+    share = 1 if all_rows else FIT_ROWS / max(1, rows.count())
     if share < 1:
         rows = rows.where(uniform(params["seed"], *[F.col(c) for c in rows.columns]) < share)
 
