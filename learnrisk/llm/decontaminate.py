@@ -9,11 +9,11 @@ ruled out; the others are compared by their full shingle sets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnrisk.llm.membership import flag_members, key_bitmap
-from learnrisk.llm.words import full_text, shingles, word_list
+from learnrisk.llm.words import SHINGLE_WORDS, full_text, shingles, word_list
 
 THRESHOLD = 0.8
 #: Sketches of up to so many hashes are broadcast (some 100 MB); beyond it, a
@@ -27,23 +27,24 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     """Pairs of a document and an item of which it has at least ``threshold``.
 
     Words are lower-cased and split at ASCII white space; shingles are runs of
-    five words. An item with fewer words is one shingle, which only a document
-    of the same few words has. Returns ``id_col, item_col, n_item, n_found,
+    five words. An item with fewer words is looked up as a run of its own length,
+    so an item of one common word is in most documents. Returns ``id_col, item_col, n_item, n_found,
     containment``, one row per pair. Null and empty texts contain nothing and
     are contained nowhere; repeated rows count once; where an id is repeated
     with several texts, its best match counts.
     """
     items = (benchmark.select(F.col(item_col).alias("item"), word_list(F.lower(full_text(item_text_col))).alias("words"))
-             .select("item", F.array_distinct(_phrases("words")).alias("phrases"))
+             .select("item", F.size("words").alias("n_words"), F.array_distinct(_phrases("words")).alias("phrases"))
              .withColumn("n", F.size("phrases")).where("n > 0")
              .withColumn("size_class", F.floor(F.log2("n"))).checkpoint())
+    short = sorted(r.n_words for r in items.where(F.col("n_words") < SHINGLE_WORDS).select("n_words").distinct().collect())
     largest = F.pow(F.lit(2), F.col("size_class") + 1) - 1
     sketch = (items.withColumn("keep", (largest - F.ceil(largest * threshold) + 1).cast("int"))
               .withColumn("hashes", F.sort_array(F.transform("phrases", lambda p: F.xxhash64(p))))
               .select("item", F.explode(F.slice("hashes", F.lit(1), F.col("keep"))).alias("hash")).checkpoint())
 
     words = documents.select(F.col(id_col).alias("doc"), word_list(F.lower(full_text(text_col))).alias("words"))
-    hashed = words.select("doc", F.explode(F.transform(_phrases("words"), lambda p: F.xxhash64(p))).alias("hash"))
+    hashed = words.select("doc", F.explode(F.transform(_phrases("words", short), lambda p: F.xxhash64(p))).alias("hash"))
     if sketch.count() <= BROADCAST_HASHES:
         sketch = F.broadcast(sketch)
     else:
@@ -51,7 +52,7 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     candidates = hashed.join(sketch, "hash").select("doc", "item").distinct().checkpoint()
 
     opened = flag_members(words, key_bitmap(candidates, "doc"), ["doc"], "maybe").where("maybe")
-    phrases = opened.select("doc", F.array_distinct(_phrases("words")).alias("has"))
+    phrases = opened.select("doc", F.array_distinct(_phrases("words", short)).alias("has"))
     compared = (phrases.join(candidates.groupBy("doc").agg(F.collect_list("item").alias("items")), "doc")
                 .select("doc", "has", F.explode("items").alias("item"))
                 .join(items, "item")
@@ -62,8 +63,13 @@ def contained_items(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
                     F.col("found").cast("long").alias("n_found"), (F.col("found") / F.col("n")).alias("containment")))
 
 
-def _phrases(words: str):
-    return shingles(F.col(words), lambda run: F.array_join(run, " "))
+def _phrases(words: str, short: list[int] | None = None) -> Column:
+    """All runs of five words, and of each length in ``short``."""
+    found = shingles(F.col(words), lambda run: F.array_join(run, " "))
+    for n in short or []:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (n - 1), F.lit(1)))
+        found = F.concat(found, F.transform(starts, lambda i: F.array_join(F.slice(words, i, n), " ")))
+    return found
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
