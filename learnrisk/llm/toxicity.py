@@ -1,8 +1,8 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
 A word enters the network by what its characters and the word itself say: the
-evidence for the label of its first four to seven bytes and of the whole word,
-as counted on labelled texts. The network reads windows of words that overlap by
+evidence for the label of its first four to seven bytes, of the whole word, and
+of the most telling five bytes anywhere in it, as counted on labelled texts. The network reads windows of words that overlap by
 half, in both directions, and pools them by attention; a text scores as its worst
 window. All of it is NumPy: fitted once on a bounded sample, then applied in
 Arrow batches.
@@ -23,6 +23,8 @@ from learnrisk.llm.textbytes import mix, powers, text_slices
 WINDOW, STEP = 64, 32
 HIDDEN = 8
 PREFIXES = (4, 5, 6, 7)
+#: Bytes of the strings that are looked up at every position of a word.
+GRAM = 5
 SLOTS = 1 << 18
 #: Labelled texts that a model is fitted on, about.
 SAMPLE = 8000
@@ -32,13 +34,26 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 
 
-def word_slots(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash slots of every word's prefixes and of the word (a row each), and where each text's words start.
+@dataclass
+class Words:
+    """Hash slots of words: of prefixes and the word (a row each), and of the strings inside each word."""
+
+    slots: np.ndarray
+    grams: np.ndarray
+    begin: np.ndarray  # where each word's strings begin, and the end
+
+    def part(self, a: int, b: int) -> Words:
+        return Words(self.slots[a:b], self.grams[self.begin[a]:self.begin[b]], self.begin[a:b + 1] - self.begin[a])
+
+
+def word_slots(offsets: np.ndarray, data: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words of all texts, and where each text's words start.
 
     Words are runs of letters. Case is ignored for ASCII and Latin-1 letters.
     """
     if not len(data):
-        return np.empty((0, len(PREFIXES) + 1), np.int64), np.zeros(len(offsets), np.int64)
+        none = np.empty(0, np.int64)
+        return Words(np.empty((0, len(PREFIXES) + 1), np.int64), none, np.zeros(1, np.int64)), np.zeros(len(offsets), np.int64)
     lower = data.copy()
     lower[(data >= 65) & (data <= 90)] += 32
     after = np.flatnonzero(data[:-1] == 0xC3) + 1
@@ -53,12 +68,17 @@ def word_slots(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nd
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
-    undo = powers(_INVERSE, len(data))[start]
+    undo = powers(_INVERSE, len(data))
     slots = np.empty((len(start), len(PREFIXES) + 1), np.int64)
     for k, width in enumerate((*PREFIXES, 1 << 40)):
         stop = np.minimum(start + width, end)
-        slots[:, k] = (mix((sums[stop] - sums[start]) * undo + np.uint64(k)) & np.uint64(SLOTS - 1)).astype(np.int64)
-    return slots, np.searchsorted(start, offsets)
+        slots[:, k] = (mix((sums[stop] - sums[start]) * undo[start] + np.uint64(k)) & np.uint64(SLOTS - 1)).astype(np.int64)
+    count = np.maximum(end - start - GRAM, 0) + 1  # a shorter word is one string
+    begin = np.concatenate(([0], np.cumsum(count)))
+    at = np.arange(begin[-1]) + np.repeat(start - begin[:-1], count)
+    stop = np.minimum(at + GRAM, np.repeat(end, count))
+    grams = (mix((sums[stop] - sums[at]) * undo[at]) & np.uint64(SLOTS - 1)).astype(np.int64)
+    return Words(slots, grams, begin), np.searchsorted(start, offsets)
 
 
 def windows(cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,23 +91,25 @@ def windows(cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(at < words[text][:, None], at + cuts[text][:, None], -1), text
 
 
-def evidence(slots: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def evidence(texts: list[Words], labels: np.ndarray) -> np.ndarray:
     """Smoothed log odds of the label for texts that have a slot, by kind of slot."""
     share = np.clip(labels.mean(), 1e-3, 1 - 1e-3) if len(labels) else 0.5
-    table = np.zeros((len(PREFIXES) + 1, SLOTS), np.float32)
+    table = np.zeros((len(PREFIXES) + 2, SLOTS), np.float32)
     for k in range(len(table)):
         seen = np.zeros((2, SLOTS), np.float32)
-        for own, label in zip(slots, labels):
-            seen[int(label), np.unique(own[:, k])] += 1
+        for own, label in zip(texts, labels):
+            seen[int(label), np.unique(own.slots[:, k] if k <= len(PREFIXES) else own.grams)] += 1
         table[k] = np.log((seen[1] + 4 * share) / (seen[0] + 4 * (1 - share)) * (1 - share) / share)
     return np.clip(table, -3, 6)
 
 
-def look_up(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+def look_up(table: np.ndarray, words: Words) -> np.ndarray:
     """Inputs of all words, with a neutral word at the end for padding."""
-    out = np.zeros((len(slots) + 1, len(table)), np.float32)
-    for k, own in enumerate(table):
-        out[:-1, k] = own[slots[:, k]]
+    out = np.zeros((len(words.slots) + 1, len(table)), np.float32)
+    for k, own in enumerate(table[:-1]):
+        out[:-1, k] = own[words.slots[:, k]]
+    if len(words.slots):
+        out[:-1, -1] = np.maximum.reduceat(table[-1][words.grams], words.begin[:-1])
     return out
 
 
@@ -172,8 +194,9 @@ class GatedNetwork:
             d_state = d_state * hold + w["h"][way] @ d_past
         return grads
 
-    def train(self, inputs: np.ndarray, at: np.ndarray, labels: np.ndarray, epochs: int = 20, seed: int = 3) -> None:
-        """Adam over shuffled batches."""
+    def train(self, inputs: np.ndarray, at: np.ndarray, labels: np.ndarray, seed: int = 3) -> None:
+        """Adam over shuffled batches, in 20 epochs; in more if these are fewer than some 300 steps."""
+        epochs = max(20, 300 * 256 // len(at))
         rng, step = np.random.default_rng(seed), 0
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -198,9 +221,9 @@ class ToxicityModel:
         """The highest score of any window of each text."""
         worst = np.zeros(len(offsets) - 1)
         if self.network is not None:
-            slots, cuts = word_slots(offsets, data)
+            words, cuts = word_slots(offsets, data)
             at, text = windows(cuts)
-            np.maximum.at(worst, text, self.network.score(look_up(self.table, slots), at))
+            np.maximum.at(worst, text, self.network.score(look_up(self.table, words), at))
         return worst
 
 
@@ -211,28 +234,28 @@ def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     network learns how far evidence can be trusted. It trains on the window of each
     text with the most evidence, and on one more of each text without the label.
     """
-    slots: list[np.ndarray] = []
+    words: list[Words] = []
     for _, offsets, data in text_slices(texts):
         own, cuts = word_slots(offsets, data)
-        slots += [own[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        words += [own.part(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
     if len(set(labels.tolist())) < 2:
-        return ToxicityModel(np.zeros((len(PREFIXES) + 1, SLOTS), np.float32), None)
+        return ToxicityModel(np.zeros((len(PREFIXES) + 2, SLOTS), np.float32), None)
     rng = np.random.default_rng(1)
-    half = rng.permutation(len(slots)) % 2
+    half = rng.permutation(len(words)) % 2
     found, marks = [], []
     for side in (0, 1):
         others = np.flatnonzero(half != side)
-        table = evidence([slots[i] for i in others], labels[others])
+        table = evidence([words[i] for i in others], labels[others])
         for i in np.flatnonzero(half == side):
-            inputs = look_up(table, slots[i])
-            at, _ = windows(np.array([0, len(slots[i])]))
+            inputs = look_up(table, words[i])
+            at, _ = windows(np.array([0, len(words[i].slots)]))
             most = np.sort(inputs.max(axis=1)[at], axis=1)[:, -8:].sum(axis=1).argmax()
             for w in {most} if labels[i] else {most, rng.integers(len(at))}:
                 found.append(inputs[at[w]])
                 marks.append(labels[i])
-    network = GatedNetwork.fresh(len(PREFIXES) + 1)
+    network = GatedNetwork.fresh(len(PREFIXES) + 2)
     network.train(np.concatenate(found), np.arange(len(found) * WINDOW).reshape(-1, WINDOW), np.array(marks, np.float32))
-    return ToxicityModel(evidence(slots, labels), network)
+    return ToxicityModel(evidence(words, labels), network)
 
 
 def fit_model(documents: DataFrame, labels: DataFrame, usable: Column | None = None, sample: int = SAMPLE,
