@@ -1,134 +1,184 @@
-"""Nearest neighbours by projection bands, without comparing all pairs.
-
-Points are ranked along a projection direction and cut into buckets of a
-fixed number of rows. A query compares only with points in nearby buckets.
-Because a projection never increases distances, a query whose k-th
-candidate distance is smaller than its distance (along the projection) to
-the first point outside the window already has its exact neighbours;
-the others retry with a wider window. Buckets hold a fixed number of rows,
-so dense clusters (even many identical points) never form a large group.
+"""Nearest neighbours by cells of a split tree, without comparing all pairs.
+
+A tree of median splits, fitted on a bounded sample, deals the points into small
+cells. Each point first meets its own cell. The distance of its k-th neighbour
+there bounds the search: only cells whose bounding box is nearer can hold a better
+one, so one more pass over these makes the result exact. Equal points are searched
+once, and no more of them are compared than neighbours are wanted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnrisk.functions.ranking import row_ranks
-
-
-def squared_distance(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0),
-                       lambda acc, v: acc + v)
-
-
-def principal_directions(points: DataFrame, cols: Sequence[str], k: int = 1) -> np.ndarray:
-    """Top-k principal directions (columns) of the points, as a small matrix."""
-    va = VectorAssembler(inputCols=list(cols), outputCol="__v", handleInvalid="keep")
-    model = PCA(k=k, inputCol="__v", outputCol="__pc").fit(va.transform(points))
-    return np.array(model.pc.toArray())
-
-
-def _project(vec: Column, w: np.ndarray) -> Column:
-    return F.aggregate(F.zip_with(vec, F.array(*[F.lit(float(x)) for x in w]),
-                                  lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def _banded(points: DataFrame, w: np.ndarray, bucket_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Points with projection ``s`` and bucket number, and per-bucket s range."""
-    proj = points.withColumn("s", _project(F.col("vec"), w))
-    ranked = row_ranks(proj, [], ["s", "rid"], out="__r")
-    banded = ranked.withColumn("bucket", F.floor(F.col("__r") / bucket_rows).cast("long")) \
-        .drop("__r")
-    bounds = banded.groupBy("bucket").agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
-    return banded, bounds
-
-
-def _round(queries: DataFrame, banded: DataFrame, bounds: DataFrame, width: int,
-           k: int, n_buckets: int) -> DataFrame:
-    """Top-k candidates of each query within ``width`` buckets, with a resolved flag."""
-    q = queries.select(F.col("rid").alias("q_rid"), F.col("vec").alias("q_vec"),
-                       F.col("s").alias("q_s"), F.col("bucket").alias("q_bucket"))
-    window = q.withColumn("cb", F.explode(F.sequence(
-        F.greatest(F.col("q_bucket") - width, F.lit(0)),
-        F.least(F.col("q_bucket") + width, F.lit(n_buckets - 1)))))
-    cand = banded.select(F.col("rid").alias("c_rid"), F.col("id_student").alias("c_id"),
-                         F.col("vec").alias("c_vec"), F.col("bucket").alias("cb"))
-    pairs = (window.join(cand, "cb").where(F.col("q_rid") != F.col("c_rid"))
-             .withColumn("d2", squared_distance(F.col("q_vec"), F.col("c_vec"))))
-    order = Window.partitionBy("q_rid").orderBy("d2", "c_id", "c_rid")
-    top = (pairs.withColumn("nn", F.row_number().over(order)).where(F.col("nn") <= k)
-           .select("q_rid", "q_s", "q_bucket", "nn", "c_rid", "d2"))
-    left = bounds.select((F.col("bucket") + width + 1).alias("q_bucket"),
-                         F.col("hi").alias("left_hi"))
-    right = bounds.select((F.col("bucket") - width - 1).alias("q_bucket"),
-                          F.col("lo").alias("right_lo"))
-    worst = (top.groupBy("q_rid", "q_s", "q_bucket")
-             .agg(F.max("d2").alias("r2"), F.count(F.lit(1)).alias("found"))
-             .join(left, "q_bucket", "left").join(right, "q_bucket", "left"))
-    gap = F.least(F.coalesce(F.col("q_s") - F.col("left_hi"), F.lit(float("inf"))),
-                  F.coalesce(F.col("right_lo") - F.col("q_s"), F.lit(float("inf"))))
-    covers_all = (F.col("q_bucket") - width <= 0) & (F.col("q_bucket") + width >= n_buckets - 1)
-    resolved = covers_all | ((F.col("found") >= k) & (F.sqrt(F.col("r2")) < gap))
-    flags = worst.select("q_rid", resolved.alias("resolved"))
-    return top.join(flags, "q_rid")
+from learnrisk.functions.hashing import uniform
+
+#: The tree has at most so many cells, fitted on about SAMPLE points for each.
+MAX_CELLS = 1 << 13
+SAMPLE = 32
+#: Points whose exact neighbours show how far an approximate search has to look, about,
+#: and the share of neighbours it has to find.
+PROBES, RECALL = 2000, 0.98
+#: Searches that share a task with one cell, about.
+VISITS = 20_000
+
+_FOUND = "spot array<double>, near array<struct<d2: double, id: long, rid: long, reach: double>>"
+
+
+def _fit_splits(sample: np.ndarray, depth: int) -> list[tuple[int, int, float]]:
+    """Splits of a complete tree as (node, axis, cut): the widest axis at its median."""
+    parts, splits = {0: sample}, []
+    for node in range(2 ** depth - 1):
+        x = parts.pop(node)
+        axis = int(x.std(axis=0).argmax()) if len(x) else 0
+        cut = float(np.median(x[:, axis])) if len(x) else 0.0
+        left = x[:, axis] <= cut
+        if left.all() and len(x):  # more than half share the largest value
+            cut = float(np.nextafter(cut, -np.inf))
+            left = x[:, axis] <= cut
+        parts[2 * node + 1], parts[2 * node + 2] = x[left], x[~left]
+        splits.append((node, axis, cut))
+    return splits
+
+
+def _closest(queries: np.ndarray, points: pd.DataFrame, k: int, reach: np.ndarray) -> list[list[tuple]]:
+    """The k nearest ``points`` of every query, ties to the smaller id, then rid."""
+    points = points.sort_values(["id", "rid"])
+    x, ids, rids = np.stack(points["vec"].to_numpy()), points["id"].to_numpy(), points["rid"].to_numpy()
+    out = []
+    for low in range(0, len(queries), 256):
+        some = queries[low:low + 256]
+        d2 = np.zeros((len(some), len(x)))
+        for j in range(x.shape[1]):
+            d2 += np.square(some[:, j, None] - x[None, :, j])
+        worst = np.partition(d2, k - 1, axis=1)[:, k - 1] if len(x) > k else np.full(len(some), np.inf)
+        for row, limit, far in zip(d2, worst, reach[low:low + 256]):
+            at = np.flatnonzero(row <= limit)
+            at = at[np.argsort(row[at], kind="stable")][:k]
+            out.append([(float(row[i]), int(ids[i]), int(rids[i]), float(far)) for i in at])
+    return out
+
+
+def _cells(points: DataFrame, bucket_rows: int) -> tuple[DataFrame, int]:
+    """The points with their ``cell`` in a split tree, and the number of cells."""
+    n = points.where("lead").count()
+    depth = int(np.ceil(np.log2(min(MAX_CELLS, max(1, n / bucket_rows)))))
+    if depth == 0:
+        return points.withColumn("cell", F.lit(0)), 1
+    share = min(1.0, SAMPLE * 2 ** depth / n)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vecs = [v for b in batches for v in b["vec"]]
+        vecs = np.array(sorted(map(tuple, vecs)))  # the same sample gives the same tree in any order
+        yield pd.DataFrame(_fit_splits(vecs, depth), columns=["node", "axis", "cut"])
+
+    sample = points.where(F.col("lead") & (uniform(11, "rid") < share)).select("vec")
+    splits = sample.repartition(1).mapInPandas(fit, "node int, axis int, cut double").orderBy("node").collect()
+    axes, cuts = np.array([s["axis"] for s in splits]), np.array([s["cut"] for s in splits])
+
+    @F.pandas_udf("int")
+    def cell(vec: pd.Series) -> pd.Series:
+        x = np.stack(vec.to_numpy()) if len(vec) else np.empty((0, 1))
+        node, rows = np.zeros(len(x), np.int64), np.arange(len(x))
+        for _ in range(depth):
+            node = 2 * node + 1 + (x[rows, axes[node]] > cuts[node])
+        return pd.Series(node - len(axes))
+
+    return points.withColumn("cell", cell("vec")), 2 ** depth
+
+
+def _search(searches: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """The nearest points of each search ``(spot, cell, reach)`` within its cell."""
+    tasks = searches.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / VISITS).cast("int").alias("parts"))
+    dealt = (searches.join(tasks, "cell")
+             .withColumn("part", F.pmod(F.xxhash64("spot"), F.col("parts")).cast("int")).drop("parts"))
+    spread = (points.select("vec", "id", "rid", "cell").join(tasks, "cell")
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
+
+    def meet(here: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
+        if here.empty or there.empty:
+            return pd.DataFrame({"spot": [], "near": []})
+        found = _closest(np.stack(here["spot"].to_numpy()), there, k, here["reach"].to_numpy())
+        return pd.DataFrame({"spot": here["spot"], "near": found})
+
+    keys = ["cell", "part"]
+    there = spread.select("vec", "id", "rid", *[F.col(c).alias(f"to_{c}") for c in keys])
+    return dealt.groupBy(*keys).cogroup(there.groupBy(*[f"to_{c}" for c in keys])).applyInPandas(meet, _FOUND)
+
+
+def _further_cells(own: DataFrame, points: DataFrame, width: int, k: int, share: float) -> DataFrame:
+    """Searches in other cells that may hold a point nearer than ``share`` of the k-th distance so far."""
+    boxes = points.groupBy("cell").agg(
+        F.array(*[F.min(F.col("vec")[i]) for i in range(width)]).alias("low"),
+        F.array(*[F.max(F.col("vec")[i]) for i in range(width)]).alias("high")).orderBy("cell").collect()
+    cells = np.array([b["cell"] for b in boxes])
+    low, high = np.array([b["low"] for b in boxes]), np.array([b["high"] for b in boxes])
+    shared = own.sparkSession.sparkContext.broadcast((cells, low, high))  # MAX_CELLS boxes at most
+
+    @F.pandas_udf("array<struct<cell: int, reach: double>>")
+    def visits(spot: pd.Series, cell: pd.Series, near: pd.Series) -> pd.Series:
+        cells, low, high = shared.value
+        out = []
+        for x, home, found in zip(spot, cell, near):
+            worst = found[-1]["d2"] if len(found) == k else np.inf
+            gap = np.maximum(np.maximum(low - x, x - high), 0)
+            gap = np.einsum("ij,ij->i", gap, gap)
+            go = np.flatnonzero((gap <= share ** 2 * worst * (1 + 1e-9)) & (cells != home))
+            reach = np.sqrt(gap[go] / worst) if worst > 0 else np.zeros(len(go))
+            out.append([{"cell": int(c), "reach": float(r)} for c, r in zip(cells[go], reach)])
+        return pd.Series(out)
+
+    return own.select("spot", F.explode(visits("spot", "home", "near")).alias("v")).select("spot", "v.*")
+
+
+def _merged(found: DataFrame, k: int) -> DataFrame:
+    return found.groupBy("spot").agg(F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, k).alias("near"))
 
 
 def nearest_neighbours(points: DataFrame, cols: Sequence[str], k: int = 5,
-                       bucket_rows: int = 64, exact: bool = True,
-                       directions: int = 2) -> DataFrame:
+                       bucket_rows: int = 512, exact: bool = True) -> DataFrame:
     """The k nearest other points of each point by Euclidean distance.
 
-    ``points`` has a unique ``rid``, ``id_student`` and the feature columns.
-    Ties in distance go to the smaller ``id_student`` (then ``rid``).
-    Returns (rid, nn, neighbour_rid, d2) with nn = 1..k.
+    ``points`` has a unique ``rid``, ``id_student`` and the feature columns; nulls
+    count as 0 and values must be finite. Ties in distance go to the smaller
+    ``id_student``, then ``rid``. Returns (rid, nn, neighbour_rid, d2), nn = 1..k.
 
-    ``exact=True`` widens the window for unresolved points until every
-    point is resolved. ``exact=False`` makes one pass over ``directions``
-    projections and keeps the best k candidates found.
+    With ``exact=False`` the search stays nearer. How near is measured: a sample
+    is searched exactly, and the bound is widened until it would have found 98 %
+    of the sample's neighbours. No neighbour is ever more than twice as far as the
+    exact one of its rank.
     """
-    vec = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols])
-    base = points.select("rid", "id_student", vec.alias("vec"))
-    n = base.count()
-    if n <= 1:
-        return base.sparkSession.createDataFrame(
-            [], "rid bigint, nn int, neighbour_rid bigint, d2 double")
-    dirs = principal_directions(points.select(*cols).na.fill(0.0), cols,
-                                k=1 if exact else min(directions, len(cols)))
-    n_buckets = (n + bucket_rows - 1) // bucket_rows
-    if exact:
-        banded, bounds = _banded(base, dirs[:, 0], bucket_rows)
-        banded = banded.checkpoint()
-        bounds = bounds.checkpoint()
-        pending = banded
-        found = []
-        width = 1
-        while True:
-            top = _round(pending, banded, bounds, width, k, n_buckets).checkpoint()
-            found.append(top.where("resolved"))
-            left = top.where(~F.col("resolved")).select(F.col("q_rid").alias("rid")).distinct()
-            if left.isEmpty():
-                break
-            pending = banded.join(left, "rid", "left_semi")
-            width *= 2
-        result = found[0]
-        for part in found[1:]:
-            result = result.unionByName(part)
-    else:
-        tops = []
-        for j in range(dirs.shape[1]):
-            banded, bounds = _banded(base, dirs[:, j], bucket_rows)
-            tops.append(_round(banded, banded, bounds, 1, k, n_buckets))
-        allc = tops[0]
-        for t in tops[1:]:
-            allc = allc.unionByName(t)
-        ids = base.select(F.col("rid").alias("c_rid"), F.col("id_student").alias("c_id"))
-        allc = allc.select("q_rid", "c_rid", "d2").distinct().join(ids, "c_rid")
-        order = Window.partitionBy("q_rid").orderBy("d2", "c_id", "c_rid")
-        result = allc.withColumn("nn", F.row_number().over(order)).where(F.col("nn") <= k)
-    return result.select(F.col("q_rid").alias("rid"), F.col("nn").cast("int"),
-                         F.col("c_rid").alias("neighbour_rid"), "d2")
+    cols = list(cols)
+    vec = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) + F.lit(0.0) for c in cols])
+    base = points.select("rid", F.col("id_student").alias("id"), vec.alias("vec"))
+    odd = F.exists("vec", lambda v: F.isnan(v) | (F.abs(v) == float("inf")))
+    if base.where(odd).limit(1).count():
+        raise ValueError("feature values must be finite")
+    equal = Window.partitionBy("vec").orderBy("id", "rid")
+    few = (base.withColumn("__n", F.row_number().over(equal)).where(F.col("__n") <= k + 1)
+           .select("vec", "id", "rid", (F.col("__n") == 1).alias("lead")).checkpoint())
+    few, n_cells = _cells(few, bucket_rows)
+    few = few.checkpoint()
+
+    spots = few.where("lead").select(F.col("vec").alias("spot"), F.col("cell"), F.lit(0.0).alias("reach"), "rid")
+    found = _search(spots.drop("rid"), few, k + 1)
+    if n_cells > 1:
+        own = found.join(spots.select("spot", F.col("cell").alias("home"), "rid"), "spot").checkpoint()
+        share = 1.0
+        if not exact:
+            probes = own.where(uniform(12, "rid") < PROBES / max(1, own.count()))
+            true = _merged(probes.select("spot", "near").unionByName(
+                _search(_further_cells(probes, few, len(cols), k + 1, 1.0), few, k + 1)), k + 1)
+            reach = true.select(F.explode("near").alias("n")).agg(F.percentile("n.reach", F.lit(RECALL))).first()[0]
+            share = min(1.0, max(0.5, reach if reach is not None else 1.0))
+        more = _search(_further_cells(own, few, len(cols), k + 1, share), few, k + 1)
+        found = _merged(own.select("spot", "near").unionByName(more), k + 1)
+    others = F.slice(F.filter("near", lambda n: n["rid"] != F.col("rid")), 1, k)
+    return (base.select("rid", F.col("vec").alias("spot")).join(found, "spot")
+            .select("rid", F.posexplode(others).alias("nn", "n"))
+            .select("rid", (F.col("nn") + 1).alias("nn"), F.col("n.rid").alias("neighbour_rid"), "n.d2"))

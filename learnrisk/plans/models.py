@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from learnrisk.functions.boosting import BoostedTrees, fit_trees
 from learnrisk.functions.hashing import uniform
 from learnrisk.operators.sampling import apply_scaler
+from learnrisk.session import path_exists
 
 # Boosting presets: trees, depth, learning rate, row and feature sampling.
 PRESETS = {
@@ -50,26 +51,34 @@ def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame
 
 def fit_boosted(train: DataFrame, cols: list[str], preset: str | dict = "stack",
                 learner: str = "boosted_a", label: str = "stress_label", all_rows: bool = False) -> BoostedTrees:
-    """Fit one boosted-tree classifier on ``cols`` with a named preset, in one task.
+    """Fit one boosted-tree classifier on ``cols`` with a named preset, on a bounded sample.
 
-    With ``all_rows`` nothing is sampled, for studies of how the number of rows matters.
+    With ``all_rows`` nothing is sampled, for studies of how the number of rows matters:
+    the rows are dealt into shards of about the sample's size, and the learner is the
+    mean, in log odds, of one fitted on each. No task holds more than a shard.
     """
     params = dict(PRESETS[preset]) if isinstance(preset, str) else dict(preset)
     params.update(LEARNERS[learner])
     rows = train.select(*[F.col(c).cast("double") for c in cols], F.col(label).cast("double").alias("__y"))
-    share = 1 if all_rows else FIT_ROWS / max(1, rows.count())
-    if share < 1:
-        rows = rows.where(uniform(params["seed"], *[F.col(c) for c in rows.columns]) < share)
+    shards = max(1, -(-rows.count() // FIT_ROWS))
+    if shards > 1 and not all_rows:
+        rows = rows.where(uniform(params["seed"], *[F.col(c) for c in rows.columns]) < 1 / shards)
+        shards = 1
 
     def fit(batches):
-        data = pd.concat(batches).fillna(0.0).to_numpy()
+        batches = list(batches)
+        if not batches and shards > 1:
+            return
+        data = pd.concat(batches).fillna(0.0).to_numpy() if batches else np.empty((0, len(cols) + 1))
         data = data[np.lexsort(data.T)]  # the same rows give the same model in any order
         trees = fit_trees(data[:, :-1], data[:, -1], params["maxIter"], params["maxDepth"], params["stepSize"],
                           params.get("subsamplingRate", 1.0), params.get("featureShare", 1.0),
                           params["maxBins"], params["seed"])
         yield _trees_frame(trees)
 
-    return _trees(rows.repartition(1).mapInPandas(fit, _TREES).toPandas())
+    trees = _trees(rows.repartition(shards).mapInPandas(fit, _TREES).toPandas())
+    trees.value /= max(1, len(trees.value) // max(1, params["maxIter"]))
+    return trees
 
 
 def _trees_frame(trees: BoostedTrees) -> pd.DataFrame:
@@ -84,7 +93,9 @@ def _trees(rows: pd.DataFrame) -> BoostedTrees:
 
 
 def save_trees(spark: SparkSession, trees: BoostedTrees, path: str) -> None:
-    spark.createDataFrame(_trees_frame(trees), _TREES).coalesce(1).write.mode("overwrite").parquet(path)
+    arrays = [getattr(trees, k).tolist() for k in ("feature", "threshold", "value", "cover")]
+    rows = list(zip(range(len(trees.value)), *arrays))
+    spark.createDataFrame(rows, _TREES).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def load_trees(spark: SparkSession, path: str) -> BoostedTrees:
@@ -109,6 +120,24 @@ def positive_probability(model, df: DataFrame, cols: list[str], out: str = "p")
         model.getPredictionCol())
 
 
+def group_probabilities(learners: dict[str, tuple[BoostedTrees, list[str]]], df: DataFrame,
+                        keep: list[str]) -> DataFrame:
+    """P(class 1) by each of several learners in one pass: ``keep`` columns, group ``g`` and ``p``."""
+    cols = sorted({c for _, used in learners.values() for c in used})
+    shared = df.sparkSession.sparkContext.broadcast([
+        (trees, [cols.index(c) for c in used]) for trees, used in learners.values()])
+
+    @F.pandas_udf("array<double>")
+    def probabilities(rows: pd.Series) -> pd.Series:
+        x = np.nan_to_num(np.stack(rows.to_numpy()).astype(float)) if len(rows) else np.empty((0, len(cols)))
+        return pd.Series(list(np.column_stack([trees.probability(x[:, at]) for trees, at in shared.value])))
+
+    names = F.array(*[F.lit(g) for g in learners])
+    scored = df.select(*keep, probabilities(F.array(*[F.col(c).cast("double") for c in cols])).alias("__ps"))
+    return scored.select(*keep, F.explode(F.arrays_zip(names.alias("g"), F.col("__ps").alias("p"))).alias("__s")) \
+        .select(*keep, "__s.g", "__s.p")
+
+
 def parallel(fns):
     """Run independent fits from a thread pool so their Spark jobs overlap."""
     with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
@@ -224,16 +253,11 @@ class BundleError(FileNotFoundError):
     pass
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
-
-
 def load_bundle(spark: SparkSession, path: str) -> tuple[Stack, dict]:
     """Load a saved bundle; the learners, stacker and scaler are required."""
     manifest = _read_manifest(spark, path)
     missing = [p for p in [*manifest["learners"], "stacker", "scaler"]
-               if not _exists(spark, f"{path}/{p}")]
+               if not path_exists(spark, f"{path}/{p}")]
     if missing:
         raise BundleError(f"bundle at {path} lacks {', '.join(missing)}")
     learners = {n: load_trees(spark, f"{path}/{n}") for n in manifest["learners"]}
@@ -243,10 +267,10 @@ def load_bundle(spark: SparkSession, path: str) -> tuple[Stack, dict]:
     stack = Stack(learners=learners, stacker=stacker, cols=manifest["feature_names"],
                   scaler=scaler, threshold=float(manifest["threshold"]))
     extra = {"manifest": manifest}
-    if manifest.get("has_sequence_model") and _exists(spark, f"{path}/sequence"):
+    if manifest.get("has_sequence_model") and path_exists(spark, f"{path}/sequence"):
         from learnrisk.plans.sequence_model import load_network
         extra["sequence"] = load_network(spark, f"{path}/sequence")
-    if _exists(spark, f"{path}/vocabulary"):
+    if path_exists(spark, f"{path}/vocabulary"):
         extra["vocabulary"] = spark.read.parquet(f"{path}/vocabulary")
     stack.extra = extra
     return stack, extra

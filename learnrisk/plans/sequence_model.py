@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnrisk.functions import recurrent as nn
+from learnrisk.session import path_exists
 
 
 def _pack(arrays: dict) -> bytes:
@@ -193,10 +194,8 @@ def load_network(spark: SparkSession, path: str) -> dict:
     params = {r["name"]: np.array(r["value"], dtype=float).reshape(r["shape"])
               for r in spark.read.parquet(f"{path}/weights").collect()}
     net = {"params": params, "hidden": params["Wh0f"].shape[0], "embed": params["W_in"].shape[1]}
-    try:
-        rows = sorted(spark.read.parquet(f"{path}/channel_stats").collect(),
-                      key=lambda r: r["channel"])
+    net["channel_stats"] = None
+    if path_exists(spark, f"{path}/channel_stats"):
+        rows = spark.read.parquet(f"{path}/channel_stats").orderBy("channel").collect()
         net["channel_stats"] = [(r["mean"], r["std"]) for r in rows]
-    except Exception:
-        net["channel_stats"] = None
     return net

@@ -13,7 +13,9 @@ activity vocabulary and the threshold.
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+import json
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +30,9 @@ from learnrisk.operators.sampling import (apply_scaler, class_weights, fit_scale
 from learnrisk.operators.smote import smote
 from learnrisk.plans import models
 from learnrisk.plans import sequence_model as seqm
-from learnrisk.schema import MODEL_FEATURES_WITH_SEQUENCE, SEQUENCE_FEATURE
-from learnrisk.session import checkpoint_root, scratch_path
-from learnrisk.sources.tables import load_tables
+from learnrisk.schema import LEARNING_TABLES, MODEL_FEATURES_WITH_SEQUENCE, SEQUENCE_FEATURE
+from learnrisk.session import checkpoint_root, path_exists, scratch_path
+from learnrisk.sources.tables import load_tables, table_path
 
 SEQUENCE_EPOCHS = 30
 
@@ -134,17 +136,27 @@ def train_risk_model(spark: SparkSession, data_dir: str, bundle_path: str,
                          F.lit(threshold).alias("threshold"))
 
 
-def bundle_location(spark: SparkSession, data_dir: str) -> str:
-    """Where the bundle trained on ``data_dir`` is kept, below the checkpoint folder."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/bundles/{digest}"
+def _state_of(spark: SparkSession, data_dir: str) -> str:
+    """A fingerprint of the learning tables' files: it changes when any is added or rewritten."""
+    seen = []
+    for name in LEARNING_TABLES:
+        files = spark.read.parquet(table_path(data_dir, name)).select(
+            "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        seen.append(tuple(files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()))
+    return str(seen)
+
+
+def model_location(spark: SparkSession, data_dir: str, kind: str, **settings) -> str:
+    """Where a model trained on these tables with these settings is kept, below the checkpoint folder."""
+    key = json.dumps([data_dir.rstrip("/"), _state_of(spark, data_dir), settings], sort_keys=True)
+    return f"{checkpoint_root(spark)}/{kind}/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
 def trained_network(spark: SparkSession, data_dir: str, prepared: Prepared | None = None,
                     epochs: int = SEQUENCE_EPOCHS, **kw):
     """The sequence network trained on ``data_dir`` (kept below the checkpoint folder)."""
-    path = bundle_location(spark, data_dir) + "-network"
-    if models._exists(spark, f"{path}/history"):
+    path = model_location(spark, data_dir, "networks", epochs=epochs, **kw)
+    if path_exists(spark, f"{path}/history/_SUCCESS"):
         hist = [(r["epoch"], r["train_loss"], r["val_accuracy"], r["best"])
                 for r in spark.read.parquet(f"{path}/history").orderBy("epoch").collect()]
         return seqm.load_network(spark, path), hist
@@ -156,11 +168,28 @@ def trained_network(spark: SparkSession, data_dir: str, prepared: Prepared | Non
     return net, history
 
 
+def cross_fitted_scores(p: Prepared, folds: DataFrame, epochs: int = SEQUENCE_EPOCHS, **kw) -> DataFrame:
+    """LSTM_prob of every student by a network that was neither trained nor chosen on its fold.
+
+    One network is trained for each fold. The next fold picks its best epoch.
+    """
+    sequences = p.sequences.drop("split").join(folds.select("id_student", "fold"), "id_student").checkpoint()
+    k = 1 + sequences.agg(F.max("fold")).first()[0]
+
+    def unseen(fold: int) -> DataFrame:
+        role = F.when(F.col("fold") == fold, "unseen").when(F.col("fold") == (fold + 1) % k, "test").otherwise("train")
+        marked = replace(p, sequences=sequences.withColumn("split", role))
+        net, _, normed = train_sequence_network(marked, epochs, **kw)
+        return seqm.sequence_score(net, normed.where(F.col("split") == "unseen"))
+
+    return reduce(DataFrame.unionByName, models.parallel([lambda f=f: unseen(f) for f in range(k)]))
+
+
 def trained_bundle(spark: SparkSession, data_dir: str, **kw):
     """Load the bundle trained on ``data_dir``, training and saving it first if absent."""
-    path = bundle_location(spark, data_dir)
-    if not models._exists(spark, f"{path}/{models.MANIFEST}"):
-        train_risk_model(spark, data_dir, path, **kw).count()
+    path = model_location(spark, data_dir, "bundles", **kw)
+    if not path_exists(spark, f"{path}/held_out/_SUCCESS"):
+        train_risk_model(spark, data_dir, path, **kw)
     return models.load_bundle(spark, path) + (path,)
 
 

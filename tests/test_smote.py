@@ -1,9 +1,11 @@
 """Neighbour search and oversampling against brute force on small tables."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from learnrisk.functions.knn import nearest_neighbours
 from learnrisk.operators.smote import smote, smote_neighbours
 
 COLS = [f"f{i}" for i in range(6)]
@@ -102,3 +104,32 @@ def test_equal_classes_add_nothing(spark):
     rows = rows.where("stress_label = 0").unionByName(
         rows.where("stress_label = 0").withColumn("stress_label", F.lit(1)))
     assert smote(rows, COLS).where("synthetic").count() == 0
+
+
+def test_values_must_be_finite(spark):
+    rows = _rows(spark).withColumn("f0", F.when(F.col("id_student") == 155, float("inf")).otherwise(F.col("f0")))
+    with pytest.raises(ValueError, match="finite"):
+        smote(rows, COLS)
+
+
+def test_approximate_search_of_many_rows(spark):
+    """50,000 rows in ten dimensions: most neighbours are the true ones, and none is far off."""
+    rng = np.random.default_rng(5)
+    n, width = 50_000, 10
+    centres = rng.normal(size=(40, width)) * 3
+    x = centres[rng.integers(0, 40, n)] + rng.normal(size=(n, width))
+    x[:9000] = x[0]  # a large group of equal rows
+    cols = [f"f{i}" for i in range(width)]
+    frame = pd.DataFrame(x, columns=cols).assign(rid=np.arange(n), id_student=np.arange(n))
+    found = nearest_neighbours(spark.createDataFrame(frame).repartition(16), cols, exact=False).toPandas()
+    assert len(found) == 5 * n and not found.duplicated(["rid", "neighbour_rid"]).any()
+    assert (found.rid != found.neighbour_rid).all()
+    hits = []
+    for rid in rng.choice(n, 400, replace=False):
+        d2 = ((x - x[rid]) ** 2).sum(axis=1)
+        d2[rid] = np.inf
+        fifth = np.partition(d2, 4)[4]
+        got = found[found.rid == rid].d2.to_numpy()
+        assert (np.sqrt(got) <= 2 * np.sqrt(fifth) + 1e-9).all()
+        hits += (got <= fifth + 1e-9).tolist()
+    assert np.mean(hits) >= 0.9

@@ -70,9 +70,8 @@ def test_attributions_add_up_on_bundle(spark, sf001, trained):
     from learnrisk.operators.sampling import apply_scaler
     scaled = apply_scaler(rows, stack.scaler)
     arr = attribution_arrays(scaled, stack.learners["boosted_a"], cols, ["id_student"]).toPandas()
-    raw = models.assemble(scaled, cols)
-    raw = stack.learners["boosted_a"].transform(raw).select("rawPrediction").toPandas()
-    logits = sorted(2 * r[1] for r in raw.rawPrediction)
+    x = scaled.select(*cols).fillna(0.0).toPandas().to_numpy()
+    logits = sorted(stack.learners["boosted_a"].log_odds(x))
     sums = sorted(arr.base_value + arr.contributions.map(sum))
     assert np.allclose(sums, logits, atol=1e-6)
 
