@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnrisk.llm import (chat_format, decontaminate, exact_dedup, mixing, near_dedup, page_text, repeats,
-                           secret_scan, token_files, toxicity)
+from learnrisk.llm import (chat_format, collocations, decontaminate, exact_dedup, mixing, near_dedup, page_text,
+                           passages, repeats, secret_scan, token_files, toxicity)
 from learnrisk.session import scratch_path
 
 
@@ -59,6 +59,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, folder, "documents")).drop("kept")
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two to five words of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def removed_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document stays without passages of 50 words that an earlier one has."""
+    return passages.remove_passages(_table(spark, folder, "documents")).drop("kept")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page as plain text."""
     return page_text.extract_text(_table(spark, folder, "pages"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from learnrisk.llm.membership import flag_members, key_bitmap
 from learnrisk.llm.suffix_array import suffix_array
-from learnrisk.llm.textbytes import mix, powers, text_slices
+from learnrisk.llm.textbytes import mix, powers, sliding_min, text_slices
 
 LENGTH = 200
 GRAM = 24
@@ -55,24 +55,13 @@ def passages(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         high = min(n, low + (1 << 20))
         at = np.arange(low, high + length - GRAM)
         keys = (hashes.of(at, at + GRAM) & ~_PLACE) | (at - low).astype(np.uint64)
-        parts.append((_sliding_min(keys, length - GRAM + 1)[:high - low] & _PLACE).astype(np.int64) + low)
+        parts.append((sliding_min(keys, length - GRAM + 1)[:high - low] & _PLACE).astype(np.int64) + low)
     anchors = np.concatenate(parts)
     first = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
     last, anchor = np.append(first[1:], n) - 1, anchors[first]
     return first, last, anchor, hashes.of(anchor, anchor + GRAM), hashes.of(first, last + length)
 
 
-def _sliding_min(keys: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of every ``width`` keys in a row, by prefix and suffix minima of blocks."""
-    n = len(keys) - width + 1
-    padded = np.full(-(-len(keys) // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    padded[:len(keys)] = keys
-    blocks = padded.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
-
-
 def repeated_windows(snippets: list[bytes], length: int) -> list[np.ndarray]:
     """For each snippet, the starts of windows that occur again in any of them, by a suffix array."""
     data = np.frombuffer(b"\0".join(snippets), np.uint8)

@@ -90,3 +90,60 @@ def shingle_sets(offsets: np.ndarray, data: np.ndarray, width: int = 5) -> list[
         else:
             out.append(np.empty(0, np.uint64))
     return out
+
+
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
+def byte_set(*members: int) -> np.ndarray:
+    """A table that tells for each byte value whether it is in the set."""
+    table = np.zeros(256, bool)
+    table[list(members)] = True
+    return table
+
+
+def find_words(offsets: np.ndarray, data: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every run of bytes outside ``gaps``; none runs from one text into the next."""
+    word = ~gaps[data]
+    opens, closes = word.copy(), word.copy()
+    opens[1:] &= ~word[:-1]
+    closes[:-1] &= ~word[1:]
+    edges = offsets[1:-1]
+    edges = edges[(edges > 0) & (edges < len(data))]
+    opens[edges] = word[edges]
+    closes[edges - 1] = word[edges - 1]
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+class RunHashes:
+    """64-bit hashes of any run of a sequence of numbers, by prefix sums."""
+
+    def __init__(self, values: np.ndarray):
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(values)), out=self.sums[1:])
+        self.undo = powers(_INVERSE, len(values) + 1)
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.undo[start])
+
+
+def cut_out(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The given byte ranges, which may overlap, as a binary array."""
+    sizes = end - start
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
+    at = np.repeat(start - offsets[:-1], sizes) + np.arange(offsets[-1])
+    return pa.Array.from_buffers(pa.large_binary(), len(start), [
+        None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[at])])
+
+
+def sliding_min(keys: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every ``width`` keys in a row, by prefix and suffix minima of blocks."""
+    n = len(keys) - width + 1
+    padded = np.full(-(-len(keys) // width) * width, np.iinfo(np.uint64).max, np.uint64)
+    padded[:len(keys)] = keys
+    blocks = padded.reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])

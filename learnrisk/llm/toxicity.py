@@ -262,18 +262,31 @@ def fit_model(documents: DataFrame, labels: DataFrame, usable: Column | None = N
               id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit on about ``sample`` of the labelled documents for which ``usable`` holds.
 
-    The sample is drawn by a hash of the id. Null labels are left out.
+    The sample is drawn by a hash of the id. Null labels are left out. One task fits the
+    model; only its weights, some 7 MB, reach the driver.
     """
     known = labels.select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("__label")).where("__label is not null")
     known = known.where(usable) if usable is not None else known
     share = min(1.0, sample / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64(F.lit(29), "__id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = (documents.join(F.broadcast(drawn), F.col(id_col) == F.col("__id"))
-            .select(F.col("__id").alias("id"), F.col(text_col).alias("text"), F.col("__label").alias("label")).toArrow())
-    rows = rows.sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks()
-    if not len(rows):
-        return fit(pa.array([], pa.string()), np.zeros(0, int))
-    return fit(rows["text"].chunk(0), rows["label"].to_numpy())
+            .select(F.col("__id").alias("id"), F.col(text_col).alias("text"), F.col("__label").alias("label")))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if b.num_rows]
+        if batches:
+            known = pa.Table.from_batches(batches).sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks()
+            model = fit(known["text"].chunk(0), known["label"].to_numpy())
+        else:
+            model = fit(pa.array([], pa.string()), np.zeros(0, int))
+        arrays = {"": model.table, **(model.network.weights if model.network else {})}
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(arrays)), pa.array([list(v.shape) for v in arrays.values()], pa.list_(pa.int32())),
+             pa.array([v.astype(np.float32).tobytes() for v in arrays.values()], pa.binary())], names=["name", "shape", "value"])
+
+    learned = rows.repartition(1).mapInArrow(learn, "name string, shape array<int>, value binary").collect()
+    weights = {r["name"]: np.frombuffer(r["value"], np.float32).reshape(r["shape"]) for r in learned}
+    return ToxicityModel(weights.pop(""), GatedNetwork(weights) if weights else None)
 
 
 def score_texts(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
