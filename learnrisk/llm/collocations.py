@@ -81,54 +81,62 @@ def parse_chunks(texts: DataFrame) -> DataFrame:
     return parsed.groupBy("lang", "chunk", "own").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _count_phrases(chunks: DataFrame, sizes: range, parts: int = 0, known: np.ndarray | None = None) -> DataFrame:
-    """Occurrences of phrases of the given sizes: ``lang, phrase, size, n``.
+class _Starts:
+    """Where phrases can begin in a slice of chunks, with the hashes of all runs of words."""
 
-    With ``known``, a filter of frequent phrases of ``parts`` words, only phrases are
-    counted whose every run of that many words passes it.
+    def __init__(self, batch: pa.RecordBatch, row: int, offsets: np.ndarray, data: np.ndarray):
+        self.words = _Words(offsets, data)
+        text = self.words.text
+        place = np.arange(len(text)) - np.searchsorted(text, text)
+        self.owned = place < batch.column(2).to_numpy()[row + text]
+        self.weight = batch.column(3).to_numpy()[row + text]
+        self.runs = RunHashes(self.words.hashes)
+
+    def of(self, size: int) -> np.ndarray:
+        return np.flatnonzero(self.owned & (self.words.reach >= size))
+
+
+def _summed(names: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The position of one member of each group of equal names, and the group's weight."""
+    order = names.argsort()
+    names = names[order]
+    first = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
+    return order[first], np.add.reduceat(weight[order], first)
+
+
+def _frequent(chunks: DataFrame, least: int, sizes: range, parts: int = 0, known: np.ndarray | None = None) -> np.ndarray:
+    """A filter that all phrases of these sizes pass that occur ``least`` times, and few others.
+
+    With ``known``, the filter for phrases of ``parts`` words, only phrases are counted
+    whose every run of that many words passes it. Phrases are counted by 64-bit hashes.
     """
     shared = chunks.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, weight = batch.column(2).to_numpy(), batch.column(3).to_numpy()
-            langs = batch.column(0).dictionary_encode()
-            codes = langs.indices.to_numpy().astype(np.uint64)
             for row, offsets, data in text_slices(batch.column(1)):
-                words = _Words(offsets, data)
-                if not len(words.start):
-                    continue
-                place = np.arange(len(words.start)) - np.searchsorted(words.text, words.text)
-                owned = place < own[row + words.text]
-                runs = RunHashes(words.hashes)
+                starts = _Starts(batch, row, offsets, data)
                 good = None
                 if shared.value is not None:
-                    at = np.arange(max(0, len(words.start) - parts + 1))
-                    good = np.concatenate(([0], np.cumsum(_passes(shared.value, runs.of(at, at + parts)))))
+                    at = np.arange(max(0, len(starts.owned) - parts + 1))
+                    good = np.concatenate(([0], np.cumsum(_passes(shared.value, starts.runs.of(at, at + parts)))))
                 for size in sizes:
-                    at = np.flatnonzero(owned & (words.reach >= size))
+                    at = starts.of(size)
                     if good is not None:
                         at = at[good[at + size - parts + 1] - good[at] == size - parts + 1]
-                    if not len(at):
-                        continue
-                    names = runs.of(at, at + size) ^ mix(codes[row + words.text[at]])
-                    _, seen, same = np.unique(names, return_index=True, return_inverse=True)
-                    times = np.bincount(same, weight[row + words.text[at]]).astype(np.int64)
-                    at = at[seen]
-                    yield pa.RecordBatch.from_arrays(
-                        [langs.dictionary.take(pa.array(codes[row + words.text[at]].astype(np.int32))),
-                         _phrases(words, at, size), pa.array(np.full(len(at), size, np.int32)), pa.array(times)],
-                        names=["lang", "phrase", "size", "n"])
-
-    counted = chunks.select("lang", "chunk", "own", "n").mapInArrow(count, "lang string, phrase string, size int, n long")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-
-
-def _phrases(words: _Words, at: np.ndarray, size: int) -> pa.Array:
-    """The phrases that begin at the given words, joined by single blanks."""
-    parts = [cut_out(words.data, words.start[at + k], words.end[at + k]).cast(pa.large_string()) for k in range(size)]
-    joined = parts[0] if size == 1 else pa.compute.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
-    return joined.cast(pa.string())
+                    if len(at):
+                        names = starts.runs.of(at, at + size)
+                        some, n = _summed(names, starts.weight[at])
+                        yield pa.RecordBatch.from_arrays([pa.array(names[some].view(np.int64)), pa.array(n)], names=["name", "n"])
+
+    pages = (chunks.select("lang", "chunk", "own", "n").mapInArrow(count, "name long, n long")
+             .groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+             .select(F.pmod("name", F.lit(FILTER_BITS)).alias("slot")).groupBy(F.shiftright("slot", 15).alias("page"))
+             .agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND((1 << 15) - 1)).alias("bits")).collect())
+    passing = np.zeros(FILTER_BITS // 8, np.uint8)
+    for page in pages:
+        passing[page["page"] << 12:(page["page"] + 1) << 12] = np.frombuffer(page["bits"], np.uint8)
+    return passing
 
 
 def _passes(known: np.ndarray, names: np.ndarray) -> np.ndarray:
@@ -136,24 +144,37 @@ def _passes(known: np.ndarray, names: np.ndarray) -> np.ndarray:
     return (known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _filter_of(phrases: DataFrame) -> np.ndarray:
-    """The filter that lets these phrases pass. Its size is fixed, whatever their number."""
+def _count_phrases(chunks: DataFrame, filters: dict[int, np.ndarray]) -> DataFrame:
+    """Occurrences of phrases that pass the filter of their size: ``lang, phrase, size, n``."""
+    shared = chunks.sparkSession.sparkContext.broadcast(filters)
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, offsets, data in text_slices(batch.column(0)):
-                words = _Words(offsets, data)
-                first = np.searchsorted(words.text, np.arange(len(offsets)))
-                names = RunHashes(words.hashes).of(first[:-1], first[1:])
-                yield pa.RecordBatch.from_arrays([pa.array((names % np.uint64(FILTER_BITS)).astype(np.int64))], names=["slot"])
+            langs = batch.column(0).dictionary_encode()
+            codes = langs.indices.to_numpy()
+            for row, offsets, data in text_slices(batch.column(1)):
+                starts = _Starts(batch, row, offsets, data)
+                for size, known in shared.value.items():
+                    at = starts.of(size)
+                    names = starts.runs.of(at, at + size)
+                    good = _passes(known, names)
+                    at, names = at[good], names[good]
+                    if len(at):
+                        lang = codes[row + starts.words.text[at]]
+                        some, n = _summed(names ^ mix(lang.astype(np.uint64)), starts.weight[at])
+                        yield pa.RecordBatch.from_arrays(
+                            [langs.dictionary.take(pa.array(lang[some])), _phrases(starts.words, at[some], size),
+                             pa.array(np.full(len(some), size, np.int32)), pa.array(n)], names=["lang", "phrase", "size", "n"])
 
-    pages = (phrases.select("phrase").mapInArrow(slots, "slot long")
-             .groupBy(F.shiftright("slot", 15).alias("page"))
-             .agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND((1 << 15) - 1)).alias("bits")).collect())
-    known = np.zeros(FILTER_BITS // 8, np.uint8)
-    for page in pages:
-        known[page["page"] << 12:(page["page"] + 1) << 12] = np.frombuffer(page["bits"], np.uint8)
-    return known
+    counted = chunks.select("lang", "chunk", "own", "n").mapInArrow(count, "lang string, phrase string, size int, n long")
+    return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+
+
+def _phrases(words: _Words, at: np.ndarray, size: int) -> pa.Array:
+    """The phrases that begin at the given words, joined by single blanks."""
+    parts = [cut_out(words.data, words.start[at + k], words.end[at + k]).cast(pa.large_string()) for k in range(size)]
+    joined = parts[0] if size == 1 else pa.compute.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
+    return joined.cast(pa.string())
 
 
 def frequent_phrases(documents: DataFrame, least: int, text_col: str = "text",
@@ -161,17 +182,18 @@ def frequent_phrases(documents: DataFrame, least: int, text_col: str = "text",
     """Phrases of 1 to 5 words with at least ``least`` occurrences in a language, and all words by language.
 
     Returns ``lang, phrase, size, n`` and ``lang, total``. No part of a frequent phrase
-    is rarer than the phrase, so pairs are counted only where both words are frequent,
-    and longer phrases where all pairs are.
+    is rarer than the phrase, so pairs are looked at only where both words are frequent,
+    and longer phrases where all pairs are. What may be frequent is found by hashes, then
+    counted as text.
     """
     texts = documents.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     chunks = parse_chunks(texts).checkpoint()
-    words = _count_phrases(chunks, range(1, 2)).checkpoint()
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    found = [words.where(F.col("n") >= least)]
-    for parts, sizes in ((1, range(2, 3)), (2, range(3, LONGEST + 1))):
-        found.append(_count_phrases(chunks, sizes, parts, _filter_of(found[-1])).where(F.col("n") >= least).checkpoint())
-    return found[0].unionByName(found[1]).unionByName(found[2]), totals
+    totals = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("n")).alias("total"))
+    words = _frequent(chunks, least, range(1, 2))
+    pairs = _frequent(chunks, least, range(2, 3), 1, words)
+    longer = _frequent(chunks, least, range(3, LONGEST + 1), 2, pairs)
+    filters = {1: words, 2: pairs, **{size: longer for size in range(3, LONGEST + 1)}}
+    return _count_phrases(chunks, filters).where(F.col("n") >= least).checkpoint(), totals
 
 
 def collocations(documents: DataFrame, least: int = 100, top: int = 2000, text_col: str = "text",

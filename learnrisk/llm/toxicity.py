@@ -274,17 +274,18 @@ def fit_model(documents: DataFrame, labels: DataFrame, usable: Column | None = N
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
-        if batches:
-            known = pa.Table.from_batches(batches).sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks()
-            model = fit(known["text"].chunk(0), known["label"].to_numpy())
-        else:
-            model = fit(pa.array([], pa.string()), np.zeros(0, int))
+        if not batches:
+            return
+        known = pa.Table.from_batches(batches).sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks()
+        model = fit(known["text"].chunk(0), known["label"].to_numpy())
         arrays = {"": model.table, **(model.network.weights if model.network else {})}
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(arrays)), pa.array([list(v.shape) for v in arrays.values()], pa.list_(pa.int32())),
              pa.array([v.astype(np.float32).tobytes() for v in arrays.values()], pa.binary())], names=["name", "shape", "value"])
 
     learned = rows.repartition(1).mapInArrow(learn, "name string, shape array<int>, value binary").collect()
+    if not learned:  # no labelled document at all
+        return fit(pa.array([], pa.string()), np.zeros(0, int))
     weights = {r["name"]: np.frombuffer(r["value"], np.float32).reshape(r["shape"]) for r in learned}
     return ToxicityModel(weights.pop(""), GatedNetwork(weights) if weights else None)
 
