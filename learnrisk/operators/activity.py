@@ -2,11 +2,11 @@
 
 The log is the largest input and one shared account can hold a large share
 of it, so no per-student operator here sorts or buffers a student's raw rows
-in one task. The only row-level shuffle hashes on ``(student, day)``, which
-spreads a heavy student over its active days; it numbers rows within a day
-and folds them into one row per student and day. Everything that needs a
-student's whole history (gaps, trends, halves, weekly buckets) then runs on
-that daily table, whose size per student is bounded by the number of days.
+in one task. Rows are folded into one summary per student, day and range of
+the order column. A range has a bounded number of positions, so neither a
+heavy student nor a heavy day meets in one task. Summaries merge in order:
+everything that needs a student's whole history (gaps, trends, halves, weekly
+buckets) runs on them.
 
 Order-dependent features are defined on rows ordered by ``(date, order)``;
 ``order`` is ``log_id`` for the training log and the list position for a
@@ -65,39 +65,46 @@ def calendar_features(log: DataFrame) -> DataFrame:
                     day_of_week().alias("day_of_week")))
 
 
-def log_days(events: DataFrame, key: str = "id_student", order: str = "log_id") -> DataFrame:
-    """Fold a log into one row per ``(key, date)``.
+#: Positions of the order column that are summed up together.
+RANGE = 1 << 16
 
-    Columns: ``n_d`` rows, ``s_d`` clicks, ``m2_d`` sum of squared deviations
-    of clicks from the day mean, ``mx_d`` / ``mn_d`` extremes, ``ab_d`` rows
-    with at most one click and ``w_d`` = sum of (position within the day) x
-    clicks, positions counted in ``order``. Rows tied in ``(date, order)``
-    are copies with equal clicks, so their relative order does not matter.
+
+def log_ranges(events: DataFrame, key: str = "id_student", order: str = "log_id") -> DataFrame:
+    """Fold a log into one row per ``(key, date)`` and range of ``order``.
+
+    Columns: ``range``, ``n_d`` rows, ``s_d`` clicks, ``m2_d`` sum of squared deviations
+    of clicks from their mean, ``mx_d`` / ``mn_d`` extremes, ``ab_d`` rows
+    with at most one click, ``start`` the first position and ``w_d`` = sum of (position
+    within the range) x clicks, positions counted in ``order``. Two neighbouring ranges merge with
+    w = w1 + w2 + n1 x s2. Rows tied in ``(date, order)`` are copies with equal
+    clicks, so their relative order does not matter.
     """
-    within_day = Window.partitionBy(key, "date").orderBy(order)
+    group = [key, "date", "range"]
     rows = (events
-            .select(key, "date", order, F.col("sum_click").cast("long").alias("c"))
-            .withColumn("r", (F.row_number().over(within_day) - 1).cast("long")))
-    return (rows.groupBy(key, "date")
+            .select(key, "date", order, F.floor(F.col(order) / RANGE).alias("range"),
+                    F.col("sum_click").cast("long").alias("c"))
+            .withColumn("r", (F.row_number().over(Window.partitionBy(*group).orderBy(order)) - 1).cast("long")))
+    return (rows.groupBy(*group)
             .agg(F.count(F.lit(1)).alias("n_d"),
                  F.sum("c").alias("s_d"),
                  (F.var_pop("c") * F.count(F.lit(1))).alias("m2_d"),
                  F.max("c").alias("mx_d"),
                  F.min("c").alias("mn_d"),
                  F.count(F.when(F.col("c") <= 1, 1)).alias("ab_d"),
+                 F.min(order).alias("start"),
                  F.sum(F.col("r").cast("double") * F.col("c")).alias("w_d")))
 
 
 def _day_profile(days: DataFrame, key: str) -> DataFrame:
-    """Per-student aggregates of the daily table.
+    """Per-student aggregates of the range summaries.
 
-    Windows partitioned by student run on daily rows only; the 7-day
+    Windows partitioned by student run on summaries only; the 7-day
     buckets reuse the same partitioning (a student-hash partitioning
     satisfies the clustering on ``(student, bucket)``), so this adds a
-    single shuffle of the small daily table.
+    single shuffle of that small table.
     """
     student = Window.partitionBy(key)
-    by_day = Window.partitionBy(key).orderBy("date")
+    by_day = Window.partitionBy(key).orderBy("date", "range")
     before = by_day.rowsBetween(Window.unboundedPreceding, -1)
     d = (days
          .withColumn("n", F.sum("n_d").over(student))
@@ -113,7 +120,7 @@ def _day_profile(days: DataFrame, key: str) -> DataFrame:
          .withColumn("m2_part", F.col("m2_d")
                      + F.col("n_d") * F.pow(F.col("s_d") / F.col("n_d") - mean, 2))
          .withColumn("xy_part", F.col("offset").cast("double") * F.col("s_d") + F.col("w_d"))
-         .withColumn("gap_m2_part", F.pow(F.col("gap") - mean_gap, 2))
+         .withColumn("gap_m2_part", F.when(F.col("gap") > 0, F.pow(F.col("gap") - mean_gap, 2)))
          .withColumn("early_part", F.when(F.col("date") <= mid, F.col("s_d")).otherwise(0))
          .withColumn("bucket", F.floor((F.col("date") - F.col("first")) / 7)))
     bucket = Window.partitionBy(key, "bucket")
@@ -132,7 +139,7 @@ def _day_profile(days: DataFrame, key: str) -> DataFrame:
                  F.min("mn_d").alias("min_clicks"),
                  F.min("date").alias("first_access"),
                  F.max("date").alias("last_access"),
-                 F.count(F.lit(1)).alias("n_days"),
+                 (1 + F.count(F.when(F.col("gap") > 0, 1))).alias("n_days"),
                  F.sum("xy_part").alias("sum_xy"),
                  F.max("gap").alias("max_gap_days"),
                  F.sum("gap_m2_part").alias("gap_m2_days"),
@@ -142,13 +149,17 @@ def _day_profile(days: DataFrame, key: str) -> DataFrame:
                               F.sqrt(F.col("m2_b") / F.col("n_b")))).alias("vol")))
 
 
-def _type_profile(events: DataFrame, key: str) -> DataFrame:
-    """Per-student activity-type mix from ``(student, type)`` counts.
+def type_counts(events: DataFrame, *keys: str) -> DataFrame:
+    """Rows by activity type, as ``cnt``.
 
     The count runs with map-side partial aggregation, so a heavy student
     contributes one row per type and partition before the shuffle.
     """
-    counts = events.groupBy(key, "activity_type").agg(F.count(F.lit(1)).alias("cnt"))
+    return events.groupBy(*keys, "activity_type").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def _type_profile(counts: DataFrame, key: str) -> DataFrame:
+    """Per-student activity-type mix from ``(student, type)`` counts."""
     typed = F.col("activity_type").isNotNull()
     typed_total = F.sum(F.when(typed, F.col("cnt"))).over(Window.partitionBy(key))
     p = F.col("cnt") / F.col("typed_total")
@@ -169,8 +180,37 @@ def activity_profile(events: DataFrame, key: str = "id_student",
     ``events`` has ``key``, ``order``, ``date``, ``sum_click`` and
     ``activity_type``; every row counts, repeated and fan-out rows included.
     """
-    days = _day_profile(log_days(events, key, order), key)
-    types = _type_profile(events, key)
+    return profile_of(log_ranges(events, key, order), type_counts(events, key), key)
+
+
+def activity_profile_by_cutoff(events: DataFrame, cutoffs: list[int]) -> DataFrame:
+    """:func:`activity_profile` of what is known by each of several days, from one pass over the log.
+
+    Each summary is handed to every cut-off day that it does not lie behind. The key is
+    ``who``, a struct of ``cutoff`` and ``id_student``.
+    """
+    known = events.where(F.col("date") <= max(cutoffs))
+    since = first_cutoff(F.col("date"), cutoffs).alias("since")
+    types = type_counts(known.select("id_student", "activity_type", since), "id_student", "since")
+    types = for_cutoffs(types, F.col("since"), cutoffs).groupBy("who", "activity_type").agg(F.sum("cnt").alias("cnt"))
+    return profile_of(for_cutoffs(log_ranges(known), F.col("date"), cutoffs), types, "who")
+
+
+def first_cutoff(day: F.Column, cutoffs: list[int]) -> F.Column:
+    return F.array_min(F.filter(F.array(*map(F.lit, sorted(set(cutoffs)))), lambda c: c >= day))
+
+
+def for_cutoffs(rows: DataFrame, day: F.Column, cutoffs: list[int]) -> DataFrame:
+    """Each row once for every cut-off that is not before ``day``, keyed by ``who``."""
+    later = F.filter(F.array(*map(F.lit, sorted(set(cutoffs)))), lambda c: c >= day)
+    return rows.withColumn("cutoff", F.explode(later)) \
+        .withColumn("who", F.struct("cutoff", "id_student")).drop("cutoff", "id_student")
+
+
+def profile_of(ranges: DataFrame, types: DataFrame, key: str = "id_student") -> DataFrame:
+    """The activity profile from range summaries and type counts."""
+    days = _day_profile(ranges, key)
+    types = _type_profile(types, key)
     n = F.col("n_sessions")
     mean = F.col("total_clicks") / n
     std = F.sqrt(F.col("m2") / n)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnrisk.functions.stats import median_impute
-from learnrisk.operators.activity import activity_features, activity_profile, enrich_activity
+from learnrisk.operators.activity import (activity_features, activity_profile, activity_profile_by_cutoff,
+                                          enrich_activity, for_cutoffs)
 from learnrisk.operators.assessment import assessment_features, attach_due_date
 from learnrisk.operators.labels import label_encoding, profile_features, student_labels
 from learnrisk.schema import ACTIVITY_FEATURES, ASSESSMENT_FEATURES, MODEL_FEATURES
@@ -88,3 +89,15 @@ def early_warning_features(tables: dict[str, DataFrame], cutoff: int = 60) -> Da
         tables["student_assessment"].where(F.col("date_submitted") <= cutoff),
         tables["assessments"])
     return student_feature_table(log, subs)
+
+
+def early_warning_by_cutoff(tables: dict[str, DataFrame], cutoffs: list[int]) -> DataFrame:
+    """:func:`early_warning_features` for each of several course days, reading the log once."""
+    if not cutoffs:
+        raise ValueError("at least one cut-off day is needed")
+    log = enrich_activity(tables["student_vle"].where(F.col("date") <= max(cutoffs)), tables["vle"])
+    subs = for_cutoffs(submissions_with_due(tables).where(F.col("date_submitted") <= max(cutoffs)),
+                       F.col("date_submitted"), cutoffs)
+    act = activity_profile_by_cutoff(log, cutoffs).select("who", *ACTIVITY_FEATURES)
+    return act.join(assessment_features(subs, key="who"), "who", "full_outer").select(
+        "who.cutoff", "who.id_student", *ACTIVITY_FEATURES, *ASSESSMENT_FEATURES)

@@ -13,6 +13,7 @@ from learnrisk.operators import activity as act
 from learnrisk.operators import assessment as asm
 from learnrisk.operators import labels as lab
 from learnrisk.operators.features import (build_training_features as _build_training_features,
+                                          early_warning_by_cutoff as _early_warning_by_cutoff,
                                           early_warning_features as _early_warning_features,
                                           enriched_log, submissions_with_due, vocabulary)
 from learnrisk.session import scratch_path
@@ -159,3 +160,9 @@ def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_warning_features(spark: SparkSession, data_dir: str, cutoff: int = 60) -> DataFrame:
     return _early_warning_features(_tables(spark, data_dir), cutoff)
+
+
+def early_warning_by_cutoff(spark: SparkSession, data_dir: str,
+                            cutoffs: tuple[int, ...] = (30, 60, 90, 120, 180, 240)) -> DataFrame:
+    """The early-warning features as known on each of several course days."""
+    return _early_warning_by_cutoff(_tables(spark, data_dir), list(cutoffs))
