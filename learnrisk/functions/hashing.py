@@ -7,8 +7,6 @@ draw on any cluster layout.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,16 +17,3 @@ def uniform(seed: int, *cols: Column | str) -> Column:
     """A number in [0, 1) that depends only on ``seed`` and the given values."""
     parts = [F.lit(int(seed))] + [F.col(c) if isinstance(c, str) else c for c in cols]
     return F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double") / _TWO_53
-
-
-def poisson_one(u: Column, max_k: int = 12) -> Column:
-    """Inverse CDF of Poisson(1) at ``u``: a resampling weight for one row."""
-    cdf, term, expr = 0.0, math.exp(-1.0), None
-    thresholds = []
-    for k in range(max_k):
-        cdf += term
-        thresholds.append((k, cdf))
-        term /= (k + 1)
-    for k, c in thresholds:
-        expr = F.when(u < c, F.lit(k)) if expr is None else expr.when(u < c, F.lit(k))
-    return expr.otherwise(F.lit(max_k))

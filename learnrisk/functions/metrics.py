@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from learnrisk.functions.hashing import poisson_one, uniform
 from learnrisk.functions.ranking import running_totals
 
 
@@ -267,43 +267,60 @@ def _metric_columns(tp, fp, fn, tn, auc) -> list[Column]:
     return [r["accuracy"], r["precision"], r["recall"], r["f1"], auc, r["mcc"]]
 
 
+#: Scores are resampled in so many bins of equal width. Ties within one move an interval by less than 0.001.
+SCORE_BINS = 4096
+_RESAMPLES = 100
+
+
+def _resample(cells: np.ndarray, n_resamples: int, rng: np.random.Generator) -> dict[str, np.ndarray]:
+    """Metrics of resamples of ``(bin, predicted, label, count)`` cells in order of score; one-class ones are left out."""
+    _, predicted, label, n = cells.T.astype(np.int64)
+    drawn = rng.multinomial(n.sum(), n / n.sum(), n_resamples).astype(float)
+    drawn = drawn[((drawn @ label) > 0) & ((drawn @ (1 - label)) > 0)]
+    tp, fp = drawn @ (predicted * label), drawn @ (predicted * (1 - label))
+    pos, neg = drawn @ label, drawn @ (1 - label)
+    fn, tn = pos - tp, neg - fp
+    edges = np.flatnonzero(np.concatenate(([True], np.any(cells[1:, :2] != cells[:-1, :2], axis=1))))
+    ups = np.add.reduceat(drawn * label, edges, axis=1)
+    downs = np.add.reduceat(drawn * (1 - label), edges, axis=1)
+    wins = (ups * (downs.cumsum(axis=1) - 0.5 * downs)).sum(axis=1)
+
+    def share(part, whole):
+        return np.divide(part, whole, out=np.zeros_like(part), where=whole > 0)
+
+    return {"Accuracy": (tp + tn) / (pos + neg), "Precision": share(tp, tp + fp), "Recall": tp / pos,
+            "F1": share(2 * tp, 2 * tp + fp + fn), "ROC-AUC": wins / (pos * neg),
+            "MCC": share(tp * tn - fp * fn, np.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)))}
+
+
 def bootstrap_ci(pred: DataFrame, threshold: float = 0.5, n_resamples: int = 2000,
-                 seed: int = 42, group: str = "model_version", key: str = "id_student",
-                 level: float = 0.95) -> DataFrame:
+                 seed: int = 42, group: str = "model_version", level: float = 0.95) -> DataFrame:
     """Bootstrap percentile intervals of six metrics per group.
 
-    Each resample weights every row by an independent Poisson(1) count drawn
-    from a hash of (seed, group, key, resample), the large-sample form of
-    drawing n rows with replacement. Resample number is a grouping key, so
-    the replicates run as one distributed aggregation; resamples with a
-    single class are skipped.
+    Rows with the same label and score are alike to every metric, so a resample draws
+    how often each of these kinds occurs: the counts by score bin and label are drawn
+    from one multinomial distribution. The work does not depend on the number of rows.
+    Resamples with a single class are skipped.
     """
     lo_q, hi_q = (1 - level) / 2, 1 - (1 - level) / 2
-    reps = pred.select(group, key, "p", "label",
-                       F.explode(F.sequence(F.lit(1), F.lit(n_resamples))).alias("rep"))
-    reps = reps.withColumn("w", poisson_one(uniform(seed, F.col(group), F.col(key), F.col("rep"))))
-    reps = reps.where(F.col("w") > 0)
     pos = F.col("label") == 1
     yhat = F.col("p") >= threshold
-    gk = [group, "rep"]
-    by_score = (reps.groupBy(*gk, "p")
-                .agg(F.sum(F.when(pos, F.col("w")).otherwise(0)).alias("pw"),
-                     F.sum(F.when(~pos, F.col("w")).otherwise(0)).alias("nw")))
-    down = Window.partitionBy(*gk).orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
-    by_score = by_score.withColumn("neg_below", F.coalesce(F.sum("nw").over(down), F.lit(0)))
-    per_rep = (by_score.groupBy(*gk)
-               .agg(F.sum(F.col("pw") * (F.col("neg_below") + 0.5 * F.col("nw"))).alias("wins"),
-                    F.sum("pw").alias("P"), F.sum("nw").alias("N"),
-                    F.sum(F.when(F.col("p") >= threshold, F.col("pw")).otherwise(0)).alias("tp"),
-                    F.sum(F.when(F.col("p") >= threshold, F.col("nw")).otherwise(0)).alias("fp"))
-               .where((F.col("P") > 0) & (F.col("N") > 0)))
-    auc = F.col("wins") / (F.col("P").cast("double") * F.col("N"))
-    vals = _metric_columns(F.col("tp"), F.col("fp"), F.col("P") - F.col("tp"),
-                           F.col("N") - F.col("fp"), auc)
-    long = per_rep.select(group, F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), v.cast("double").alias("value"))
-        for m, v in zip(BOOTSTRAP_METRICS, vals)])).alias("m")).select(group, "m.*")
-    bounds = (long.groupBy(group, "metric")
+    cells = pred.groupBy(group, F.floor(F.col("p") * SCORE_BINS).alias("bin"), yhat.cast("long").alias("predicted"),
+                         pos.cast("long").alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    gathered = (cells.groupBy(group).agg(F.sort_array(F.collect_list(F.array("bin", "predicted", "label", "n"))).alias("cells"))
+                .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit((n_resamples - 1) // _RESAMPLES))))
+                .withColumn("draw", F.xxhash64(F.lit(seed), group, "part")).repartition(group, "part"))
+    kind = pred.schema[group].dataType.simpleString()
+
+    def resample(batches):
+        for batch in batches:
+            for name, cells, part, draw in batch.itertuples(index=False):
+                size = min(_RESAMPLES, n_resamples - part * _RESAMPLES)
+                found = _resample(np.stack(cells), size, np.random.default_rng(draw % (1 << 63)))
+                for metric, values in found.items():
+                    yield pd.DataFrame({group: name, "metric": metric, "value": values})
+
+    bounds = (gathered.mapInPandas(resample, f"{group} {kind}, metric string, value double").groupBy(group, "metric")
               .agg(F.percentile("value", F.array(F.lit(lo_q), F.lit(hi_q))).alias("q"))
               .select(group, "metric", F.col("q")[0].alias("lower"), F.col("q")[1].alias("upper")))
     cm = pred.groupBy(group).agg(

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnrisk.functions import metrics as m
+from learnrisk.operators.features import early_warning_by_cutoff
+from learnrisk.operators.labels import student_labels
 from learnrisk.operators.sampling import apply_scaler
 from learnrisk.plans import evaluation as ev
 from learnrisk.plans import prediction_jobs
@@ -19,6 +21,7 @@ from learnrisk.plans import training as tr
 from learnrisk.plans.attributions import attribution_arrays, long_attributions
 from learnrisk.schema import MODEL_FEATURES, MODEL_FEATURES_WITH_SEQUENCE
 from learnrisk.session import scratch_path
+from learnrisk.sources.tables import load_tables
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,18 +39,17 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.learning_curve(ev.feature_fold_rows(spark, data_dir), "diag", MODEL_FEATURES)
 
 
-def current_version(latest: DataFrame) -> str:
-    """The model version with the most recent served prediction."""
-    return latest.groupBy("model_version").agg(F.max("scored_at").alias("t")) \
-        .orderBy(F.desc("t"), F.desc("model_version")).first()["model_version"]
+def results_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Bootstrap intervals of every served model version, written as a CSV table to ``out``."""
+    ci = m.bootstrap_ci(prediction_jobs.latest(spark, data_dir))
+    return ev.write_results_table(ci, out or scratch_path(spark, "results-table"))
 
 
-def results_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bootstrap intervals of the currently served version, written as a CSV table."""
-    latest = prediction_jobs.latest(spark, data_dir)
-    ci = m.bootstrap_ci(latest)
-    return ev.write_results_table(ci, scratch_path(spark, "results-table"),
-                                  current_version(latest))
+def early_warning_accuracy(spark: SparkSession, data_dir: str,
+                           cutoffs: tuple[int, ...] = (30, 60, 90, 120, 180, 240)) -> DataFrame:
+    """How well at-risk students are recognised from what is known by each of several course days."""
+    tables = load_tables(spark, data_dir)
+    return ev.early_warning_accuracy(early_warning_by_cutoff(tables, list(cutoffs)), student_labels(tables["student_info"]))
 
 
 def evaluate_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +96,6 @@ def evaluate_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{out}/{name}")
         summary.append((name, spark.read.parquet(f"{out}/{name}").count(), f"{out}/{name}"))
     ci = spark.read.parquet(f"{out}/bootstrap_ci")
-    table = ev.write_results_table(ci, f"{out}/results_table", "bundle")
+    table = ev.write_results_table(ci, f"{out}/results_table")
     summary.append(("results_table", table.count(), f"{out}/results_table"))
     return spark.createDataFrame(summary, "part string, n_rows bigint, location string")

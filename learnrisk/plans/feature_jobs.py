@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from learnrisk.operators import activity as act
 from learnrisk.operators import assessment as asm
 from learnrisk.operators import labels as lab
+from learnrisk.operators.audit import audit_summary, audited_rows
 from learnrisk.operators.features import (build_training_features as _build_training_features,
                                           early_warning_by_cutoff as _early_warning_by_cutoff,
                                           early_warning_features as _early_warning_features,
                                           enriched_log, submissions_with_due, vocabulary)
 from learnrisk.session import scratch_path
-from learnrisk.sources.tables import load_tables
+from learnrisk.sources.tables import load_tables, stored
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -44,9 +45,23 @@ def load_learning_tables_with_outputs(spark: SparkSession, data_dir: str):
     return report, enriched_log(t), submissions_with_due(t)
 
 
-def load_learning_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count and distinct students per learning table."""
-    return load_learning_tables_with_outputs(spark, data_dir)[0]
+def load_learning_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Row count and distinct students per learning table.
+
+    ``out`` gets the log with its activity types and the submissions with their due days.
+    """
+    out = out or scratch_path(spark, "learning-tables")
+    report, log, submissions = load_learning_tables_with_outputs(spark, data_dir)
+    log.write.mode("overwrite").parquet(f"{out}/log")
+    submissions.write.mode("overwrite").parquet(f"{out}/submissions")
+    return report
+
+
+def audit_learning_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """How many rows of each table break each rule; the rows themselves go to ``out``/failing."""
+    t = _tables(spark, data_dir)
+    failing = stored(audited_rows(t), f"{out or scratch_path(spark, 'audit')}/failing")
+    return audit_summary(t, failing)
 
 
 def outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +76,9 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.class_balance(lab.student_labels(_tables(spark, data_dir)["student_info"]))
 
 
-def label_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vocabulary(_tables(spark, data_dir))
+def label_encoding(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The code vocabularies, stored in ``out``/vocabulary for scoring."""
+    return stored(vocabulary(_tables(spark, data_dir)), f"{out or scratch_path(spark, 'encoding')}/vocabulary")
 
 
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:

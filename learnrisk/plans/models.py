@@ -32,6 +32,7 @@ PRESETS = {
               "featureShare": 0.8},
     "cv": {"maxIter": 300, "maxDepth": 5, "stepSize": 0.1},
     "diag": {"maxIter": 200, "maxDepth": 5, "stepSize": 0.1},
+    "warning": {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 0.8, "featureShare": 0.5},
 }
 
 # The two base learners differ in seed and in how finely features are binned.

@@ -109,6 +109,12 @@ PREDICTION_LOG = T.StructType([
     T.StructField("attributions", T.ArrayType(ATTRIBUTION)),
 ])
 
+RESPONSE_LOG = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("request_id", T.StringType()),
+    T.StructField("processedAt", T.TimestampType()),
+])
+
 TABLE_SCHEMAS = {
     "student_info": STUDENT_INFO,
     "student_vle": STUDENT_VLE,
@@ -118,6 +124,7 @@ TABLE_SCHEMAS = {
     "score_requests": SCORE_REQUESTS,
     "feature_uploads": FEATURE_UPLOADS,
     "prediction_log": PREDICTION_LOG,
+    "response_log": RESPONSE_LOG,
 }
 
 LEARNING_TABLES = ("student_info", "student_vle", "vle", "student_assessment", "assessments")

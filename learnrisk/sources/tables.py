@@ -51,3 +51,9 @@ def load_tables(spark: SparkSession, data_dir: str,
     if missing:
         raise MissingTablesError(missing, data_dir)
     return frames
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table as Parquet and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -74,7 +74,9 @@ def parse_feature_uploads(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     known = F.array(*[F.lit(c) for c in MODEL_FEATURES_WITH_SEQUENCE])
     pairs = F.transform("header", lambda h, i: F.struct(
         h.alias("key"), _number(F.try_element_at(F.col("__f"), i + 1)).alias("value")))
-    features = F.map_from_entries(F.filter(pairs, lambda e: F.array_contains(known, e["key"])))
+    # Of columns with the same name the first counts.
+    features = F.map_from_entries(F.filter(pairs, lambda e, i: F.array_contains(known, e["key"])
+                                           & (F.array_position("header", e["key"]) == i + 1)))
     sid_at = F.array_position("header", "studentId").cast("int")
     parsed = (rows.withColumn("__f", fields)
               .select("upload_id", (F.col("pos") + 1).cast("int").alias("line_no"),

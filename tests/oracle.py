@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["student_info", "student_vle", "vle", "student_assessment", "assessments",
-          "score_requests", "feature_uploads", "prediction_log"]
+          "score_requests", "feature_uploads", "prediction_log", "response_log"]
 
 
 def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
