@@ -197,7 +197,7 @@ def scoring_features(spark: SparkSession, data_dir: str, stack: models.Stack,
                      extra: dict) -> DataFrame:
     """Feature rows with LSTM_prob from the bundle's network ('median' for the rest)."""
     t = load_tables(spark, data_dir)
-    feats = build_training_features(t)
+    feats = build_training_features(t, out_path=scratch_path(spark, "scoring-features"))
     net = extra.get("sequence")
     if net is None:
         return feats.withColumn(SEQUENCE_FEATURE, F.lit(0.0))
@@ -208,7 +208,7 @@ def scoring_features(spark: SparkSession, data_dir: str, stack: models.Stack,
     seqs = sq.build_sequences(log, vocab)
     seqs = sq.normalize_sequences(seqs, net["channel_stats"]) if net.get("channel_stats") \
         else sq.self_normalize_sequences(seqs)
-    return attach_sequence_score(feats, seqm.sequence_score(net, seqs), "median")
+    return attach_sequence_score(feats, seqm.sequence_score(net, seqs).checkpoint(), "median")
 
 
 def add_row_numbers(df: DataFrame, cols: list[str]) -> DataFrame:
