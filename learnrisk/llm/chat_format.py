@@ -25,6 +25,7 @@ _CONTROL = r"(\\)|(<)(?=\||/?s>)|(\[)(?=/?INST\])"
 PART_SCHEMA = ("array<struct<type: string, text: string, ref: string, width: int, height: int,"
                " seconds: double, pages: int>>")
 #: Tokens that attachments expand to: by image patch, second of sound and page.
+ATTACHMENTS = ("image", "audio", "document")
 PATCH_PIXELS, SOUND_TOKENS, PAGE_TOKENS = 28, 25, 1024
 
 
@@ -49,11 +50,20 @@ def _expanded(part: Column) -> Column:
     return F.greatest(F.coalesce(size, F.lit(1)), F.lit(1)).cast("long")
 
 
-def _visit(part: Column) -> Column:
-    """What a part leaves in the text."""
-    kind = F.coalesce(part["type"], F.lit("text"))
-    return F.when(kind == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), F.regexp_replace(kind, "[^a-z]", ""), F.lit("|>")))
+def _flatten(parts: Column) -> Column:
+    """The content of a turn. Texts in a row are joined before they are escaped, as a marker may run across them."""
+    state = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+
+    def visit(so_far: Column, part: Column) -> Column:
+        kind = F.coalesce(part["type"], F.lit("text"))
+        name = F.when(kind.isin(*ATTACHMENTS), kind).otherwise("attachment")
+        return F.when(kind == "text", F.struct(
+            so_far["done"].alias("done"),
+            F.concat(so_far["text"], F.coalesce(part["text"], F.lit(""))).alias("text"))).otherwise(F.struct(
+                F.concat(so_far["done"], escape(so_far["text"]), F.lit("<|"), name, F.lit("|>")).alias("done"),
+                F.lit("").alias("text")))
+
+    return F.aggregate(parts, state, visit, lambda end: F.concat(end["done"], escape(end["text"])))
 
 
 def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
@@ -83,7 +93,7 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
         F.col(conv_col).alias("conv"),
         F.struct(F.col(turn_col).alias("turn"),
                  F.coalesce(F.col(role_col), F.lit("")).alias("role"),
-                 F.array_join(F.transform(parts, _visit), "").alias("content"),
+                 _flatten(parts).alias("content"),
                  attachments.alias("attachments")).alias("said"))
     segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
     segments = F.flatten(F.transform("said", lambda s: F.array(

@@ -43,6 +43,9 @@ _ASIDE_WORD = re.compile(
     r"|gdpr|banner|ads?|adverts?|advertisement|sponsor(?:ed)?|promo|comments?|respond|replies|disqus|share|social|related"
     r"|breadcrumbs?|newsletter|subscribe|popup|modal|search|login|signup|pagination|toolbar|complementary|contentinfo)"
     r"(?:$|[\s_-])", re.I)
+#: Classes of what is put into an article without being part of it. Only whole names count there.
+_INSERTED = frozenset("""ad ads advert adverts advertisement sponsored comment comments comment-list reader-comments
+    cookie-notice newsletter""".split())
 _WIDEST_GROUP = 4
 
 
@@ -53,11 +56,15 @@ def _frame(outer: str | None, name: str, attributes: str) -> str | None:
     article = "/article" in outer
     if name in ("header", "footer") and not article and "/main" not in outer or name == "form" and article:
         return None
-    if article or name not in _FRAMES and name not in _NAMED_FRAMES:
+    if name not in _FRAMES and name not in _NAMED_FRAMES:
+        return outer
+    labels = {kind.lower(): a or b or c for kind, a, b, c in _NAMED.findall(attributes)} if attributes else {}
+    if (article or name == "article") and not _INSERTED.isdisjoint(" ".join(labels.values()).lower().split()):
+        return None
+    if article:
         return outer
     if name in ("body", "main", "article"):
         return f"{outer}/{name}"
-    labels = {kind.lower(): a or b or c for kind, a, b, c in _NAMED.findall(attributes)} if attributes else {}
     if not labels and name in _NAMED_FRAMES:
         return outer
     # A section is part of a text, whatever its name.
@@ -172,14 +179,14 @@ def article_slots(slots: list[tuple[str, float, bool]]) -> list[int]:
     slot whose text differs between pages, with all that is in the innermost
     element around most of that text. Where hardly any text differs, as on copies
     of one page, nothing tells the template from the article, and all text stays.
+    Places that their names give away as menus, notices and the like are never chosen.
     """
     plain = [k for k, s in enumerate(slots) if "?" not in s[0]]
     if any("/article" in s[0] for s in slots):
         return [k for k, s in enumerate(slots) if "/article" in s[0] or ("/main" in s[0] and k in plain)]
     main = [k for k, s in enumerate(slots) if "/main" in s[0]]
     if main:
-        return [k for k in main if k in plain] or main
-    plain = plain or list(range(len(slots)))
+        return [k for k in main if k in plain]
     varied = [k for k in plain if not slots[k][2]]
     total = sum(slots[k][1] for k in varied)
     if total < 0.1 * sum(slots[k][1] for k in plain):
@@ -252,7 +259,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """The article of each page, one line per block: ``id_col, url_col, text, n_chars``.
 
     Character references are decoded and white space within a block is one blank.
-    A page without text outside of navigation, and a null page, has an empty text.
+    A page without text outside of menus and notices, and a null page, has an empty
+    text. Adverts and reader comments are left out, also inside an article element.
     Repeated rows are extracted one by one.
     """
     branches = infer_branches(pages, url_col, html_col).select(F.col("branch").alias("__branch"), "slots").checkpoint()

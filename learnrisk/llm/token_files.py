@@ -171,7 +171,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     ordered = (documents.select(order.alias("id"), F.col(text_col).alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id"))
     parts = ordered.mapInArrow(write, _PARTS).checkpoint()
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per part
+    number = F.substring_index("part", "-", -1).cast("int")  # as text, part 100000 would come before part 99999
+    before = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)  # one row per part
     parts.select("part", "n_docs", "n_tokens", "width",
                  F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base")).write.parquet(f"{folder}/parts")
     return documents.sparkSession.read.parquet(f"{folder}/parts")
