@@ -76,3 +76,19 @@ def score_slope(subs: DataFrame) -> DataFrame:
     """Least-squares slope of scores over successive scored submissions."""
     return (assessment_profile(subs).where(F.col("n_submitted") > 0)
             .select("id_student", "score_slope"))
+
+
+def missed_assessments(info: DataFrame, submissions: DataFrame, assessments: DataFrame, day: int = 60) -> DataFrame:
+    """Work due by course day ``day`` that an enrolled student has not handed in by then.
+
+    Late, banked and unscored submissions count as handed in. An assessment without a
+    due day is never missed. Repeated rows in any table change nothing.
+    """
+    run = ["code_module", "code_presentation"]
+    due = assessments.where(F.col("date") <= day).select(
+        *run, "id_assessment", "assessment_type", "weight", F.col("date").cast("int").alias("due_date")).distinct()
+    handed_in = submissions.where(F.col("date_submitted") <= day).select("id_student", "id_assessment")
+    return (info.select("id_student", *run).distinct().join(due, run)
+            .join(handed_in, ["id_student", "id_assessment"], "left_anti")
+            .select("id_student", *run, "id_assessment", "assessment_type", "weight", "due_date",
+                    (F.lit(day) - F.col("due_date")).cast("int").alias("days_overdue")))

@@ -44,18 +44,22 @@ def merge_features(labels: DataFrame, activity: DataFrame, assessment: DataFrame
                          *[F.col(c).cast("double").alias(c) for c in MODEL_FEATURES])
 
 
+def labelled_features(tables: dict[str, DataFrame]) -> DataFrame:
+    """Labelled feature rows (one per enrolment row) with nulls where nothing is known."""
+    log = enriched_log(tables)
+    return merge_features(student_labels(tables["student_info"]),
+                          activity_features(log),
+                          assessment_features(submissions_with_due(tables)),
+                          profile_features(tables["student_info"], vocabulary(tables, log)))
+
+
 def build_training_features(tables: dict[str, DataFrame], out_path: str | None = None) -> DataFrame:
     """Labelled feature rows (one per enrolment row), nulls filled by column medians.
 
     When ``out_path`` is given the table is written there as Parquet and the
     written copy is returned, which also cuts the lineage for later stages.
     """
-    log = enriched_log(tables)
-    vocab = vocabulary(tables, log)
-    merged = merge_features(student_labels(tables["student_info"]),
-                            activity_features(log),
-                            assessment_features(submissions_with_due(tables)),
-                            profile_features(tables["student_info"], vocab))
+    merged = labelled_features(tables)
     if out_path is not None:
         merged.write.mode("overwrite").parquet(out_path + "/_unfilled")
         merged = merged.sparkSession.read.parquet(out_path + "/_unfilled")
@@ -91,6 +95,19 @@ def early_warning_features(tables: dict[str, DataFrame], cutoff: int = 60) -> Da
     return student_feature_table(log, subs)
 
 
+def enrolment_features(tables: dict[str, DataFrame], cutoff: int = 60) -> DataFrame:
+    """:func:`early_warning_features` of each enrolment, from its own course run's rows alone.
+
+    ``id_student`` is a struct of student, module and presentation.
+    """
+    def enrolled(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("id_student", F.struct("id_student", "code_module", "code_presentation"))
+
+    runs = tables["assessments"].select("id_assessment", "code_module", "code_presentation")
+    return early_warning_features({**tables, "student_vle": enrolled(tables["student_vle"]),
+                                   "student_assessment": enrolled(tables["student_assessment"].join(runs, "id_assessment"))}, cutoff)
+
+
 def early_warning_by_cutoff(tables: dict[str, DataFrame], cutoffs: list[int]) -> DataFrame:
     """:func:`early_warning_features` for each of several course days, reading the log once."""
     if not cutoffs:

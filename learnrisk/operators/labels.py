@@ -89,14 +89,14 @@ def encode_column(df: DataFrame, col: str, vocabulary: DataFrame,
             .withColumn(out, F.col(f"__c_{out}")).drop(f"__c_{out}"))
 
 
-def profile_features(info: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Six numeric profile features per enrolment row (repeats kept)."""
-    df = info.select("id_student", *CATEGORICAL_PROFILE, "num_of_prev_attempts",
+def profile_features(info: DataFrame, vocabulary: DataFrame, keys: tuple[str, ...] = ("id_student",)) -> DataFrame:
+    """Six numeric profile features per enrolment row (repeats kept), after its ``keys``."""
+    df = info.select(*keys, *CATEGORICAL_PROFILE, "num_of_prev_attempts",
                      "studied_credits")
     for col in CATEGORICAL_PROFILE:
         df = encode_column(df, col, vocabulary)
-    return df.select("id_student", *[F.col(c).cast("int").alias(c) for c in
-                                     ["gender", "age_band", "highest_education"]],
+    return df.select(*keys, *[F.col(c).cast("int").alias(c) for c in
+                              ["gender", "age_band", "highest_education"]],
                      F.col("num_of_prev_attempts").cast("int"),
                      F.col("studied_credits").cast("int"),
                      F.col("disability").cast("int"))

@@ -11,18 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_predictions(prediction_log: DataFrame, labels: DataFrame) -> DataFrame:
+def latest_predictions(prediction_log: DataFrame, labels: DataFrame, explained: bool = True) -> DataFrame:
     """Each student's latest non-null prediction per model version, with the true label.
 
     ``max_by`` keeps the row with the greatest ``(scored_at, prediction_id)``
     and aggregates partially before the shuffle, so a student scored many
     times sends one row per partition. Columns: model_version, id_student,
     prediction_id, scored_at, p, served_threshold, label, base_value,
-    attributions.
+    attributions. Without ``explained`` the last two are left out, and so is their
+    way through the shuffle.
     """
     rows = prediction_log.where(F.col("stress_prob").isNotNull())
-    payload = F.struct("prediction_id", "scored_at", "stress_prob", "risk_threshold",
-                       "base_value", "attributions")
+    explanation = ["base_value", "attributions"] if explained else []
+    payload = F.struct("prediction_id", "scored_at", "stress_prob", "risk_threshold", *explanation)
     latest = (rows.groupBy("model_version", "id_student")
               .agg(F.max_by(payload, F.struct("scored_at", "prediction_id")).alias("r")))
     return (latest.join(labels.select("id_student", F.col("stress_label").alias("label")),
@@ -31,7 +32,7 @@ def latest_predictions(prediction_log: DataFrame, labels: DataFrame) -> DataFram
                     F.col("r.stress_prob").alias("p"),
                     F.col("r.risk_threshold").alias("served_threshold"),
                     F.col("label").cast("int").alias("label"),
-                    "r.base_value", "r.attributions"))
+                    *[f"r.{c}" for c in explanation]))
 
 
 def check_threshold(t: float) -> float:
@@ -172,3 +173,36 @@ def risk_report(latest: DataFrame, k: int = 10) -> DataFrame:
                          risk_label(F.col("p"), t).alias("risk_label"),
                          confidence(F.col("p"), t).alias("confidence"),
                          top.alias("top_features"))
+
+
+GROUP_ATTRIBUTES = ["gender", "age_band", "highest_education", "imd_band", "region", "disability"]
+
+
+def group_error_rates(latest: DataFrame, info: DataFrame, attributes: list[str] = GROUP_ATTRIBUTES) -> DataFrame:
+    """How often each group of students is flagged, by whether they really were at risk.
+
+    Flagged is a score at or above the threshold served with it. A student is in a group
+    for each distinct value of an attribute in their enrolments, null being 'nan'. A rate
+    over nobody is 0.
+    """
+    def named(attribute: str) -> Column:
+        return F.transform(attribute, lambda v: F.struct(F.lit(attribute).alias("attribute"), v.alias("group_value")))
+
+    # One row for each student, so that the predictions meet every attribute in one join.
+    values = info.groupBy("id_student").agg(*[
+        F.collect_set(F.coalesce(F.col(a).cast("string"), F.lit("nan"))).alias(a) for a in attributes])
+    groups = values.select("id_student", F.flatten(F.array(*map(named, attributes))).alias("groups"))
+    flagged, at_risk = F.col("p") >= F.col("served_threshold"), F.col("label") == 1
+    counts = (latest.select("model_version", "id_student", flagged.alias("flagged"), at_risk.alias("at_risk"))
+              .join(groups, "id_student").select("*", F.inline("groups"))
+              .groupBy("model_version", "attribute", "group_value")
+              .agg(F.count(F.lit(1)).alias("n_students"), F.count_if("at_risk").alias("n_at_risk"),
+                   F.count_if("flagged").alias("n_flagged"), F.count_if(F.col("flagged") & F.col("at_risk")).alias("hits")))
+
+    def rate(part: Column, whole: Column) -> Column:
+        return F.when(whole > 0, part / whole).otherwise(0.0)
+
+    n, risk, flags, hits = (F.col(c) for c in ("n_students", "n_at_risk", "n_flagged", "hits"))
+    return counts.select("model_version", "attribute", "group_value", n, risk, flags, (flags / n).alias("flagged_share"),
+                         rate(hits, risk).alias("true_positive_rate"),
+                         rate(flags - hits, n - risk).alias("false_positive_rate"))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnrisk.functions import metrics as m
-from learnrisk.operators.features import early_warning_by_cutoff
-from learnrisk.operators.labels import student_labels
+from learnrisk.operators.features import early_warning_by_cutoff, enrolment_features
+from learnrisk.operators.labels import outcome_labels, student_labels
 from learnrisk.operators.sampling import apply_scaler
 from learnrisk.plans import evaluation as ev
 from learnrisk.plans import prediction_jobs
@@ -52,6 +52,15 @@ def early_warning_accuracy(spark: SparkSession, data_dir: str,
     return ev.early_warning_accuracy(early_warning_by_cutoff(tables, list(cutoffs)), student_labels(tables["student_info"]))
 
 
+def next_run_accuracy(spark: SparkSession, data_dir: str, cutoff: int = 60) -> DataFrame:
+    """How well a model of past course runs recognises at-risk students early in the next one."""
+    tables = load_tables(spark, data_dir)
+    run = ["id_student", "code_module", "code_presentation"]
+    enrolments = outcome_labels(tables["student_info"]).select(F.struct(*run).alias("id_student"), "stress_label").distinct()
+    rows = enrolments.join(enrolment_features(tables, cutoff), "id_student", "left")
+    return ev.next_run_accuracy(rows.withColumn("code_presentation", F.col("id_student.code_presentation")))
+
+
 def evaluate_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full evaluation of the bundle trained on these tables.
 

@@ -13,10 +13,13 @@ from learnrisk.operators import activity as act
 from learnrisk.operators import assessment as asm
 from learnrisk.operators import labels as lab
 from learnrisk.operators.audit import audit_summary, audited_rows
+from learnrisk.operators.engagement import weekly_engagement_by_outcome as _weekly_engagement_by_outcome
 from learnrisk.operators.features import (build_training_features as _build_training_features,
                                           early_warning_by_cutoff as _early_warning_by_cutoff,
                                           early_warning_features as _early_warning_features,
-                                          enriched_log, submissions_with_due, vocabulary)
+                                          enriched_log, labelled_features, submissions_with_due, vocabulary)
+from learnrisk.operators.screening import feature_screening as _feature_screening
+from learnrisk.schema import MODEL_FEATURES
 from learnrisk.session import scratch_path
 from learnrisk.sources.tables import load_tables, stored
 
@@ -182,3 +185,21 @@ def early_warning_by_cutoff(spark: SparkSession, data_dir: str,
                             cutoffs: tuple[int, ...] = (30, 60, 90, 120, 180, 240)) -> DataFrame:
     """The early-warning features as known on each of several course days."""
     return _early_warning_by_cutoff(_tables(spark, data_dir), list(cutoffs))
+
+
+def weekly_engagement_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how students who fail or withdraw depart from the others of their course run."""
+    t = load_tables(spark, data_dir, ["student_info", "student_vle"])
+    return _weekly_engagement_by_outcome(t["student_info"], t["student_vle"])
+
+
+def missed_assessments(spark: SparkSession, data_dir: str, day: int = 60) -> DataFrame:
+    """Work due by a course day that enrolled students have not handed in by then."""
+    t = load_tables(spark, data_dir, ["student_info", "student_assessment", "assessments"])
+    return asm.missed_assessments(t["student_info"], t["student_assessment"], t["assessments"], day)
+
+
+def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model features give the outcome away, repeat another one, or are often missing."""
+    rows = stored(labelled_features(_tables(spark, data_dir)), f"{scratch_path(spark, 'screening')}/rows")
+    return _feature_screening(rows, MODEL_FEATURES)

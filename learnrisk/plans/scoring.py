@@ -13,16 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnrisk.functions.stats import exact_medians, fill_with
 from learnrisk.operators import requests as rq
 from learnrisk.operators import sequences as sq
+from learnrisk.operators.activity import activity_features
+from learnrisk.operators.assessment import assessment_features
+from learnrisk.operators.features import enriched_log, merge_features, submissions_with_due
+from learnrisk.operators.labels import profile_features, student_labels
 from learnrisk.operators.predictions import (confidence, direction, ranked_attributions,
                                              risk_label)
 from learnrisk.operators.sampling import apply_scaler
 from learnrisk.plans import models
 from learnrisk.plans import sequence_model as seqm
 from learnrisk.plans.attributions import as_attribution_structs, attribution_arrays
-from learnrisk.schema import MODEL_FEATURES_WITH_SEQUENCE, SEQUENCE_FEATURE
+from learnrisk.schema import MODEL_FEATURES, MODEL_FEATURES_WITH_SEQUENCE, SEQUENCE_FEATURE
 from learnrisk.sources import uploads as up
+from learnrisk.sources.tables import stored
 
 SERVED_COLUMNS = ["stressProb", "riskLabel", "riskThreshold", "confidence", "topFeatures",
                   "nInteractions", "processedAt"]
@@ -119,6 +125,32 @@ def score_uploads(stack: models.Stack, uploads: DataFrame,
     return records, totals, rejected
 
 
+ENROLMENT = ["id_student", "code_module", "code_presentation"]
+
+
+def score_enrolments(stack: models.Stack, extra: dict, tables: dict[str, DataFrame], work: str) -> DataFrame:
+    """The risk of every distinct enrolment, whatever its final result; ``work`` is a new folder for tables.
+
+    Profile codes come from the bundle's vocabulary. What is not known of a student is
+    filled as for training: with the medians of the labelled feature rows, and the median
+    sequence score of all students with activity.
+    """
+    info, log, vocab = tables["student_info"], enriched_log(tables), extra["vocabulary"]
+    activity = stored(activity_features(log), f"{work}/activity")
+    assessment = stored(assessment_features(submissions_with_due(tables)), f"{work}/assessment")
+    known = merge_features(student_labels(info), activity, assessment, profile_features(info, vocab))
+    medians = exact_medians(stored(known, f"{work}/labelled"), MODEL_FEATURES)
+    rows = (profile_features(info.dropDuplicates(ENROLMENT), vocab, tuple(ENROLMENT))
+            .join(activity, "id_student", "left").join(assessment, "id_student", "left")
+            .select(*ENROLMENT, *[F.col(c).cast("double").alias(c) for c in MODEL_FEATURES]))
+    net = extra["sequence"]
+    sequences = sq.normalize_sequences(sq.build_sequences(log, vocab), net["channel_stats"])
+    scores = stored(seqm.sequence_score(net, sequences), f"{work}/sequence_scores")
+    medians |= exact_medians(scores, [SEQUENCE_FEATURE])
+    rows = fill_with(rows.join(scores.select("id_student", SEQUENCE_FEATURE), "id_student", "left"), medians)
+    return served_records(stack, rows, ENROLMENT).select(*ENROLMENT, *SERVED_COLUMNS[:5])
+
+
 def bundle_for(spark: SparkSession, data_dir: str):
     """The bundle trained on the learning tables in ``data_dir`` (trained on first use)."""
     from learnrisk.plans import training as tr

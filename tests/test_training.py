@@ -124,3 +124,26 @@ def test_score_uploads_with_bundle(spark, sf001, trained):
         assert tot.loc[uid, "total"] == row.total and tot.loc[uid, "highRiskCount"] == row.high
     assert (tot.lowRiskCount == tot.total - tot.highRiskCount).all()
     assert set(tot.index).isdisjoint(set(rejected.toPandas().upload_id))
+
+
+def test_score_enrolments_with_bundle(spark, sf001, trained):
+    from learnrisk.operators.labels import student_labels
+    from learnrisk.plans import scoring
+    from learnrisk.sources.tables import load_tables
+    stack, extra = models.load_bundle(spark, trained[0])
+    tables = load_tables(spark, sf001)
+    found = scoring.score_enrolments(stack, extra, tables, scratch_path(spark, "enrolments")).checkpoint()
+    got = found.toPandas()
+    info = tables["student_info"].select(*scoring.ENROLMENT).distinct().toPandas()
+    assert not got.duplicated(scoring.ENROLMENT).any()
+    assert set(map(tuple, got[scoring.ENROLMENT].values)) == set(map(tuple, info.values))
+    assert (got.riskThreshold == stack.threshold).all()
+    clear = (got.stressProb - stack.threshold).abs() > 1e-4
+    assert ((got.stressProb >= stack.threshold) == (got.riskLabel == "High Risk"))[clear].all()
+    scored = found.join(student_labels(tables["student_info"]), "id_student").select(
+        F.lit("m").alias("model_version"), F.col("stressProb").alias("p"), F.col("stress_label").alias("label"))
+    assert roc_auc(scored).first().auc >= 0.75
+    # The final result is no input: without any, medians and scores of the labelled rows aside, all are still scored.
+    odd = {**tables, "student_info": tables["student_info"].withColumn(
+        "final_result", F.when(F.col("id_student") % 2 == 0, F.col("final_result")))}
+    assert scoring.score_enrolments(stack, extra, odd, scratch_path(spark, "enrolments")).count() == len(got)
