@@ -32,10 +32,10 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Slices of a string column: first row, offsets from 0, and the bytes of all texts.
 
-    Null texts are empty.
+    Texts are taken together up to ``size`` bytes. Null texts are empty.
     """
     column = column.cast(pa.large_binary())
     if column.null_count:
@@ -45,7 +45,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(data or b"", np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(at, at[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(at, at[row] + size, "right")) - 1)
         yield row, at[row:end + 1] - at[row], data[at[row]:at[end]]
         row = end
 

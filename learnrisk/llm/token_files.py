@@ -34,6 +34,8 @@ _BASE = np.uint64(0xD1342543DE82EF95)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 #: Pieces whose ids a task remembers before it starts afresh.
 _REMEMBERED = 400_000
+#: Bytes of text encoded at a time; the arrays over them take some 50 times as much.
+_ENCODED_BYTES = 1 << 19
 
 
 class PieceEncoder:
@@ -71,10 +73,16 @@ class PieceEncoder:
         if not len(data):
             return np.full(n, self.end_id, np.uint32), np.ones(n, np.int64)
         start = self._pieces(offsets, data)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
         end = np.append(start[1:], len(data))
-        names = mix((sums[end] - sums[start]) * powers(_INVERSE, len(data))[start])
+        # In place, as these arrays are eight times the text.
+        sums = np.zeros(len(data) + 1, np.uint64)
+        sums[1:] = data
+        sums[1:] += np.uint64(1)
+        sums[1:] *= powers(_BASE, len(data))
+        np.cumsum(sums, out=sums)
+        names = sums[end] - sums[start]
+        del sums
+        names = mix(names * powers(_INVERSE, len(data))[start])
         names, first, which = np.unique(names, return_index=True, return_inverse=True)
         if len(self.known) > _REMEMBERED:
             self._forget()
@@ -150,7 +158,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
                 system.create_dir(root)
                 out = system.open_output_stream(f"{mine}.ids")
             docs.append(batch.column(0).to_numpy(zero_copy_only=False))
-            for _, offsets, data in text_slices(batch.column(1)):
+            for _, offsets, data in text_slices(batch.column(1), _ENCODED_BYTES):
                 ids, counts = encoder.encode(offsets, data)
                 out.write(ids.astype(f"<u{width}").tobytes())
                 lengths.append(counts)
