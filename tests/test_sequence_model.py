@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnrisk.functions import recurrent as nn
+from learnrisk.plans import training
 from learnrisk.plans.sequence_model import (fit_sequence_model, predict_frame, sequence_embedding,
                                             sequence_score)
 
@@ -68,3 +69,21 @@ def test_training_learns_and_scores(spark):
     a, _ = predict_frame(p, x, chunk=7)
     b, _ = predict_frame(p, x, chunk=500)
     assert np.allclose(a, b)
+
+
+def test_training_keeps_the_precision_of_its_weights():
+    rng = np.random.default_rng(0)
+    p = {k: v.astype(np.float32) for k, v in nn.init_params(rng, embed=4, hidden=3).items()}
+    logits, _, cache = nn.forward(p, rng.normal(size=(4, 5, 4)), train=True, rng=rng)
+    _, d = nn.weighted_loss(logits, np.array([0, 1, 1, 0]), np.array([1.0, 1.7]))
+    grads = nn.clip_gradients(nn.backward(p, cache, d), 1e-3)
+    assert {g.dtype for g in grads.values()} == {np.dtype(np.float32)}
+
+
+def test_network_is_trained_without_the_feature_table(spark, sf0001, monkeypatch):
+    def unused(*args, **kw):
+        raise AssertionError("the network reads sequences only")
+
+    monkeypatch.setattr(training, "build_training_features", unused)
+    _, history = training.trained_network(spark, sf0001, epochs=1, hidden=4, embed=4)
+    assert len(history) == 1
