@@ -37,3 +37,10 @@ def test_each_cutoff_equals_its_own_job(spark, which, request):
     for cutoff in (30, 60, 240):
         assert_close(got.where(F.col("cutoff") == cutoff).drop("cutoff"),
                      jobs.early_warning_features(spark, data_dir, cutoff), "id_student")
+
+
+def test_summaries_are_sorted_twice_per_student(heavy_day):
+    """By student, then by week and day: each further sort would hold all of a task's summaries again."""
+    profile = act._day_profile(act.log_ranges(heavy_day).checkpoint(), "id_student")
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 2
