@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,8 @@ from learnrisk.llm.textbytes import mix, powers, sliding_min, text_slices
 
 LENGTH = 200
 GRAM = 24
-#: Bytes that share a suffix array, about. Anchors with more distinct passages than
-#: fit are resolved window by window instead.
+#: Bytes that share a suffix array, about. Passages around an anchor with more distinct ones
+#: than fit are divided by what stands beside the anchor.
 PACK_BYTES = 1 << 17
 
 _BASE = np.uint64(0x8CB92BA72F3D8DD7)
@@ -68,7 +69,7 @@ def repeated_windows(snippets: list[bytes], length: int) -> list[np.ndarray]:
     begin = np.cumsum([0] + [len(s) + 1 for s in snippets])
     symbols = data.astype(np.int64) + 1
     symbols[begin[1:-1] - 1] = 0
-    order = np.array(suffix_array(symbols.tolist()), np.int64)
+    order = np.array(suffix_array(symbols), np.int64)
     inside = np.zeros(len(data), bool)
     for a, b in zip(begin[:-1], begin[1:]):
         inside[a:max(a, b - length)] = True
@@ -115,20 +116,22 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, id_col: str = "do
                      (F.col("at") - F.col("first")).cast("int").alias("before"),
                      (F.col("last") - F.col("first") + length).cast("int").alias("width")).checkpoint())
     kinds = found.groupBy(*shape).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first")).alias("place")).checkpoint()
-    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("width").alias("bytes")).where("kinds > 1")
     equal = (found.join(kinds.where("n > 1").select(*shape), shape)
              .select("id", "first", (F.col("first") + F.col("width")).alias("end")))
-
-    open_kinds = (kinds.join(several.select("anchor", "bytes"), "anchor")
-                  .select("anchor", "n", "bytes", "place.*", "width"))
-    partial = _inside(texts, open_kinds, length)
+    partial = _inside(texts, _differing(kinds.select("anchor", "before", "width", "place.*")), length)
     spans = equal.unionByName(partial).groupBy("id").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
     return _without(texts, spans).withColumnRenamed("id", id_col)
 
 
+def _differing(kinds: DataFrame) -> DataFrame:
+    """Distinct passages that share their anchor with others, and the ``bytes`` of all that do."""
+    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("width").alias("bytes")).where("kinds > 1")
+    return kinds.join(several.select("anchor", "bytes"), "anchor")
+
+
 def _inside(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
     """Repeats inside passages that share an anchor but are not equal: ``id, first, end``."""
-    wanted = kinds.groupBy("id").agg(F.collect_list(F.struct("anchor", "n", "bytes", "first", "width")).alias("wanted"))
+    wanted = kinds.groupBy("id").agg(F.collect_list(F.struct("anchor", "bytes", "first", "before", "width")).alias("wanted"))
     opened = flag_members(texts, key_bitmap(wanted, "id"), ["id"], "maybe").where("maybe").select("id", "text")
     cut = (opened.join(wanted, "id").select("id", F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("w"))
            .select("id", "w.*", F.substring("text", F.col("w.first") + 1, F.col("w.width")).alias("snippet")).checkpoint())
@@ -138,17 +141,44 @@ def _inside(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
                 zip(pack["id"], pack["first"], repeated_windows(pack["snippet"].tolist(), length)) for a, b in _spans(starts, length)]
         return pd.DataFrame(rows, columns=["id", "first", "end"])
 
-    small = F.col("bytes") <= PACK_BYTES
-    packs = max(1, int((cut.where(small).agg(F.sum("width")).first()[0] or 0) // PACK_BYTES))
-    packed = (cut.where(small).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(packs)).alias("pack"))
-              .applyInPandas(by_suffixes, "id long, first int, end int"))
-
-    windows = cut.where(~small).select("id", "first", "snippet", F.explode(F.sequence(F.lit(0), F.col("width") - length)).alias("k"))
-    windows = windows.select("id", (F.col("first") + F.col("k")).alias("first"),
-                             F.md5(F.substring("snippet", F.col("k") + 1, F.lit(length))).alias("name"))
-    common = windows.groupBy("name").count().where("count > 1")
-    return packed.unionByName(windows.join(common, "name", "left_semi")
-                              .select("id", "first", (F.col("first") + length).alias("end")))
+    small, large = F.col("bytes") <= PACK_BYTES, F.col("bytes") > PACK_BYTES
+    fitting, equal, rest, shared = cut.where(small), [], cut.where(large), GRAM
+    while shared < length and not rest.isEmpty():
+        grown = (length - shared + 1) // 2
+        halves = _halves(rest, shared, grown, length).checkpoint()
+        shared += grown
+        shape = ["anchor", "before", "content"]
+        kinds = halves.groupBy(*shape).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "width", "snippet")).alias("place"))
+        kinds = kinds.checkpoint()
+        equal.append(halves.join(kinds.where("n > 1").select(*shape), shape)
+                     .select("id", "first", (F.col("first") + F.col("width")).alias("end")))
+        rest = _differing(kinds.select("anchor", "before", "place.*")).checkpoint()
+        fitting, rest = fitting.unionByName(rest.where(small)), rest.where(large)
+    packs = max(1, int((fitting.agg(F.sum("width")).first()[0] or 0) // PACK_BYTES))
+    found = (fitting.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(packs)).alias("pack"))
+             .applyInPandas(by_suffixes, "id long, first int, end int"))
+    return reduce(DataFrame.unionByName, equal, found)
+
+
+def _halves(rows: DataFrame, shared: int, grown: int, length: int) -> DataFrame:
+    """Passages around ``shared`` equal bytes, divided into windows that hold ``grown`` more before or behind these.
+
+    Every window does one or the other, and equal windows do the same. So the halves with the
+    same bytes there, named by a new ``anchor``, have all repeats among themselves, and what
+    they share is longer. Once that is a whole window, they are equal.
+    """
+    last = F.col("width") - length                     # windows start at 0 to last
+    reach = F.col("before") - grown                    # up to here they hold enough before
+    ahead, behind = F.lit(0), F.greatest(F.lit(0), reach + 1)
+    half = F.explode(F.filter(F.array(
+        F.struct(F.lit(0).alias("side"), ahead.alias("from"), F.least(last, reach).alias("to")),
+        F.struct(F.lit(1).alias("side"), behind.alias("from"), last.alias("to"))), lambda h: h["from"] <= h["to"]))
+    start = F.when(F.col("h.side") == 0, reach).otherwise(F.col("before"))
+    snippet = F.substring("snippet", F.col("h.from") + 1, F.col("h.to") - F.col("h.from") + length)
+    return rows.withColumn("h", half).select(
+        "id", F.xxhash64("anchor", "h.side", F.substring("snippet", start + 1, F.lit(shared + grown))).alias("anchor"),
+        (F.col("first") + F.col("h.from")).alias("first"), (start - F.col("h.from")).alias("before"),
+        F.length(snippet).alias("width"), F.md5(snippet).alias("content"), snippet.alias("snippet"))
 
 
 def _without(texts: DataFrame, spans: DataFrame) -> DataFrame:

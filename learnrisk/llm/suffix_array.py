@@ -1,73 +1,39 @@
-"""Suffix arrays in linear time by grouping, without recursion."""
+"""Suffix arrays by prefix doubling, on whole arrays at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
-def suffix_array(symbols: list[int]) -> list[int]:
-    """Start positions of all suffixes in lexicographic order; a suffix sorts after its own prefixes.
+import numpy as np
 
-    Suffixes are grouped by their first symbol. Groups are taken in descending
-    order: each member points to the nearest position before it whose group is
-    smaller, and the positions pointed at move to a new group right behind their
-    old one, those pointed at more often further back. Then each group holds the
-    suffixes that share a Lyndon prefix, and such a suffix is ordered by what
-    follows the prefix. That part is smaller, so one ascending pass over the
-    result puts every suffix in its place.
-    """
-    n = len(symbols)
-    order = sorted(range(n), key=symbols.__getitem__)
-    place, group, size = [0] * n, [0] * n, [0] * n  # groups are named by where they begin in order
-    begin = 0
-    for k, i in enumerate(order):
-        if symbols[i] != symbols[order[begin]]:
-            begin = k
-        place[i], group[i] = k, begin
-        size[begin] += 1
 
-    before = [-2] * n
-    end = n
-    while end:
-        begin = group[order[end - 1]]
-        members = sorted(order[begin:end])
-        times: dict[int, int] = {}
-        for i in members:
-            j = i - 1
-            while j >= 0 and group[j] >= begin:
-                j = before[j] if before[j] != -2 else j - 1
-            before[i] = j
-            if j >= 0:
-                times[j] = times.get(j, 0) + 1
-        if times:
-            by_times: dict[int, dict[int, list[int]]] = {}
-            for j, t in times.items():
-                by_times.setdefault(t, {}).setdefault(group[j], []).append(j)
-            for t in sorted(by_times, reverse=True):
-                for old, moved in by_times[t].items():
-                    if len(moved) == size[old]:
-                        continue
-                    new = last = old + size[old]
-                    for j in moved:
-                        last -= 1
-                        other, at = order[last], place[j]
-                        order[at], place[other] = other, at
-                        order[last], place[j] = j, last
-                    for j in order[last:new]:
-                        group[j] = last
-                    size[old] -= len(moved)
-                    size[last] = len(moved)
-        end = begin
+def suffix_array(symbols: Sequence[int] | np.ndarray) -> list[int]:
+    """Start positions of all suffixes in lexicographic order; a suffix sorts after its own prefixes.
 
-    # A suffix's Lyndon prefix ends at the next position whose group is no larger.
-    follows: list[list[int]] = [[] for _ in range(n + 1)]
-    smaller = [n]
-    for i in range(n - 1, -1, -1):
-        while smaller[-1] < n and group[smaller[-1]] > group[i]:
-            smaller.pop()
-        follows[smaller[-1]].append(i)
-        smaller.append(i)
-    out, free = [0] * n, list(range(n))
-    for k in range(-1, n):
-        for i in follows[out[k] if k >= 0 else n]:
-            out[free[group[i]]] = i
-            free[group[i]] += 1
-    return out
+    A suffix's rank is the place where the group of suffixes that begin alike
+    starts in the order. Ranks by the first ``width`` symbols give those by twice as
+    many: within a group, suffixes are ordered by the rank of what follows
+    these symbols. Only groups that still have several members are sorted again.
+    """
+    values = np.unique(np.asarray(symbols, np.int64), return_inverse=True)[1].astype(np.int64) + 1  # 0 is past the end
+    n = len(values)
+    bits = int(values.max(initial=1)).bit_length()
+    width, key = 1, values
+    while 2 * width * bits < 64:  # as many symbols as one number holds
+        key = (key << (width * bits)) | np.append(key[width:], np.zeros(min(width, n), np.int64))
+        width *= 2
+    rank, open_ = np.zeros(n, np.int64), np.arange(n)
+    while len(open_):
+        order = np.argsort(key)
+        open_, key = open_[order], key[order]
+        old, at = rank[open_], np.arange(len(open_))
+        changed = np.append(True, key[1:] != key[:-1])
+        regrouped = np.append(True, old[1:] != old[:-1])
+        rank[open_] = old + np.maximum.accumulate(at * changed) - np.maximum.accumulate(at * regrouped)
+        open_ = open_[~(changed & np.append(changed[1:], True))]
+        after = open_ + width
+        key = rank[open_] * (n + 1) + np.where(after < n, rank[np.minimum(after, n - 1)] + 1, 0)
+        width *= 2
+    out = np.empty(n, np.int64)
+    out[rank] = np.arange(n)
+    return out.tolist()
