@@ -44,3 +44,12 @@ def test_summaries_are_sorted_twice_per_student(heavy_day):
     profile = act._day_profile(act.log_ranges(heavy_day).checkpoint(), "id_student")
     plan = profile._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 2
+
+
+def test_a_large_log_is_dealt_to_tasks_of_bounded_size(heavy_day, monkeypatch):
+    expected = act.activity_features(heavy_day).toPandas()
+    monkeypatch.setattr(act, "TASK_ROWS", 100)
+    features = act.activity_features(heavy_day)
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("40), REPARTITION_BY_NUM") == 2  # log rows, then their summaries
+    assert_close(features, heavy_day.sparkSession.createDataFrame(expected), "id_student")
