@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from learnrisk.operators import activity as act
 from learnrisk.plans import feature_jobs as jobs
+from learnrisk.plans import model_data_jobs
 from test_streaming import assert_close
 
 
@@ -53,3 +54,11 @@ def test_a_large_log_is_dealt_to_tasks_of_bounded_size(heavy_day, monkeypatch):
     plan = features._jdf.queryExecution().executedPlan().toString()
     assert plan.count("40), REPARTITION_BY_NUM") == 2  # log rows, then their summaries
     assert_close(features, heavy_day.sparkSession.createDataFrame(expected), "id_student")
+
+
+def test_sequences_of_a_large_log_are_sorted_in_tasks_of_bounded_size(spark, sf0001, monkeypatch):
+    expected = model_data_jobs.build_sequences(spark, sf0001).collect()
+    monkeypatch.setattr(act, "TASK_ROWS", 300)
+    sequences = model_data_jobs.build_sequences(spark, sf0001)
+    assert "REPARTITION_BY_NUM" in sequences._jdf.queryExecution().executedPlan().toString()
+    assert sorted(sequences.collect()) == sorted(expected)
