@@ -147,3 +147,16 @@ def test_score_enrolments_with_bundle(spark, sf001, trained):
     odd = {**tables, "student_info": tables["student_info"].withColumn(
         "final_result", F.when(F.col("id_student") % 2 == 0, F.col("final_result")))}
     assert scoring.score_enrolments(stack, extra, odd, scratch_path(spark, "enrolments")).count() == len(got)
+
+
+def test_feature_rows_are_built_once_until_the_tables_change(spark, sf0001, tmp_path, monkeypatch):
+    built, build = [], tr.build_training_features
+    monkeypatch.setattr(tr, "build_training_features", lambda *a, **kw: built.append(1) or build(*a, **kw))
+    tables = str(tmp_path / "tables")
+    shutil.copytree(sf0001, tables)
+    first = tr.feature_table(spark, tables).count()
+    assert tr.feature_table(spark, tables).count() == first and len(built) == 1
+    info = spark.read.parquet(f"{sf0001}/student_info.parquet")
+    gone = info.where(F.col("final_result").isNotNull()).first().id_student
+    info.where(F.col("id_student") != gone).write.mode("overwrite").parquet(f"{tables}/student_info.parquet")
+    assert tr.feature_table(spark, tables).where(F.col("id_student") == gone).count() == 0 and len(built) == 2
