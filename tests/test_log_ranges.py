@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnrisk.operators import activity as act
+from learnrisk.operators import sequences as sq
 from learnrisk.plans import feature_jobs as jobs
 from learnrisk.plans import model_data_jobs
 from test_streaming import assert_close
@@ -62,3 +63,15 @@ def test_sequences_of_a_large_log_are_sorted_in_tasks_of_bounded_size(spark, sf0
     sequences = model_data_jobs.build_sequences(spark, sf0001)
     assert "REPARTITION_BY_NUM" in sequences._jdf.queryExecution().executedPlan().toString()
     assert sorted(sequences.collect()) == sorted(expected)
+
+
+def test_sequences_of_a_large_log_are_collected_in_as_many_tasks(heavy_day, monkeypatch):
+    vocabulary = heavy_day.sparkSession.createDataFrame(
+        [("activity_type", "nan", 0), ("activity_type", "quiz", 1)], "column_name string, value string, code int")
+    expected = sq.build_sequences(heavy_day, vocabulary).collect()
+    monkeypatch.setattr(act, "TASK_ROWS", 100)
+    monkeypatch.setattr(sq, "RANGE", 50)
+    sequences = sq.build_sequences(heavy_day, vocabulary)
+    plan = sequences._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("40), REPARTITION_BY_NUM") == 2  # ranges of the log, then students
+    assert sorted(sequences.collect()) == sorted(expected)
