@@ -108,7 +108,8 @@ def _frequent(chunks: DataFrame, least: int, sizes: range, parts: int = 0, known
     """A filter that all phrases of these sizes pass that occur ``least`` times, and few others.
 
     With ``known``, the filter for phrases of ``parts`` words, only phrases are counted
-    whose every run of that many words passes it. Phrases are counted by 64-bit hashes.
+    whose every run of that many words passes it. Phrases are counted by 32 bits of their
+    hashes: those that share them are counted together, which can only let more pass.
     """
     shared = chunks.sparkSession.sparkContext.broadcast(known)
 
@@ -125,11 +126,11 @@ def _frequent(chunks: DataFrame, least: int, sizes: range, parts: int = 0, known
                     if good is not None:
                         at = at[good[at + size - parts + 1] - good[at] == size - parts + 1]
                     if len(at):
-                        names = starts.runs.of(at, at + size)
+                        names = starts.runs.of(at, at + size).astype(np.uint32)
                         some, n = _summed(names, starts.weight[at])
-                        yield pa.RecordBatch.from_arrays([pa.array(names[some].view(np.int64)), pa.array(n)], names=["name", "n"])
+                        yield pa.RecordBatch.from_arrays([pa.array(names[some].view(np.int32)), pa.array(n)], names=["name", "n"])
 
-    pages = (chunks.select("lang", "chunk", "own", "n").mapInArrow(count, "name long, n long")
+    pages = (chunks.select("lang", "chunk", "own", "n").mapInArrow(count, "name int, n long")
              .groupBy("name").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
              .select(F.pmod("name", F.lit(FILTER_BITS)).alias("slot")).groupBy(F.shiftright("slot", 15).alias("page"))
              .agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND((1 << 15) - 1)).alias("bits")).collect())
@@ -177,6 +178,16 @@ def _phrases(words: _Words, at: np.ndarray, size: int) -> pa.Array:
     return joined.cast(pa.string())
 
 
+def _in_fewer_tasks(chunks: DataFrame) -> DataFrame:
+    """The chunks dealt to a quarter of the tasks, but to no fewer than can run at once.
+
+    What is frequent occurs in every task and is handed on once by each, so fewer tasks
+    leave less to add up.
+    """
+    tasks = -(-chunks.rdd.getNumPartitions() // 4)
+    return chunks.coalesce(max(chunks.sparkSession.sparkContext.defaultParallelism, tasks))
+
+
 def frequent_phrases(documents: DataFrame, least: int, text_col: str = "text",
                      lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
     """Phrases of 1 to 5 words with at least ``least`` occurrences in a language, and all words by language.
@@ -189,11 +200,12 @@ def frequent_phrases(documents: DataFrame, least: int, text_col: str = "text",
     texts = documents.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     chunks = parse_chunks(texts).checkpoint()
     totals = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("n")).alias("total"))
-    words = _frequent(chunks, least, range(1, 2))
-    pairs = _frequent(chunks, least, range(2, 3), 1, words)
-    longer = _frequent(chunks, least, range(3, LONGEST + 1), 2, pairs)
+    joined = _in_fewer_tasks(chunks)
+    words = _frequent(joined, least, range(1, 2))
+    pairs = _frequent(chunks, least, range(2, 3), 1, words)  # most pairs are rare: a task has enough of them
+    longer = _frequent(joined, least, range(3, LONGEST + 1), 2, pairs)
     filters = {1: words, 2: pairs, **{size: longer for size in range(3, LONGEST + 1)}}
-    return _count_phrases(chunks, filters).where(F.col("n") >= least).checkpoint(), totals
+    return _count_phrases(joined, filters).where(F.col("n") >= least).checkpoint(), totals
 
 
 def collocations(documents: DataFrame, least: int = 100, top: int = 2000, text_col: str = "text",

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from learnrisk.llm.collocations import collocations, parse_chunks
+from learnrisk.llm.collocations import _in_fewer_tasks, collocations, parse_chunks
 
 
 def _expected(rows, least, top):
@@ -70,3 +70,9 @@ def test_other_columns_and_no_rows(spark):
     frame = spark.createDataFrame([("a b", "en", 1, "z")], "text string, lang string, n int, phrase string")
     assert [r.phrase for r in collocations(frame, least=1).collect()] == ["a b"]
     assert collocations(frame.limit(0)).count() == 0
+
+
+def test_frequent_phrases_are_added_up_from_few_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert _in_fewer_tasks(spark.range(100).repartition(cores * 12)).rdd.getNumPartitions() == cores * 3
+    assert _in_fewer_tasks(spark.range(100).repartition(cores * 2)).rdd.getNumPartitions() == cores
