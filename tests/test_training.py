@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnrisk.functions.metrics import roc_auc
-from learnrisk.plans import models
+from learnrisk.functions.recurrent import init_params
+from learnrisk.operators import features
+from learnrisk.plans import model_jobs, models
 from learnrisk.plans import training as tr
 from learnrisk.plans.attributions import attribution_arrays
 from learnrisk.schema import MODEL_FEATURES_WITH_SEQUENCE
@@ -160,3 +162,13 @@ def test_feature_rows_are_built_once_until_the_tables_change(spark, sf0001, tmp_
     gone = info.where(F.col("final_result").isNotNull()).first().id_student
     info.where(F.col("id_student") != gone).write.mode("overwrite").parquet(f"{tables}/student_info.parquet")
     assert tr.feature_table(spark, tables).where(F.col("id_student") == gone).count() == 0 and len(built) == 2
+
+
+def test_sequence_scores_join_the_kept_feature_rows(spark, sf0001, monkeypatch):
+    network = {"params": init_params(np.random.default_rng(0), 8, 8), "channel_stats": [(0.0, 1.0)] * 4}
+    monkeypatch.setattr(tr, "trained_network", lambda *_: (network, []))
+    kept = tr.feature_table(spark, sf0001)
+    monkeypatch.setattr(features, "labelled_features", None)  # nothing is built a second time
+    rows = model_jobs.attach_sequence_score(spark, sf0001, "median")
+    assert sorted(rows.drop("LSTM_prob").collect()) == sorted(kept.collect())
+    assert rows.where("LSTM_prob between 0 and 1").count() == kept.count()
